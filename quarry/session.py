@@ -8,6 +8,7 @@ invents a machine-local one.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -57,16 +58,31 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.sparkContext.getCheckpointDir()
     return root or None
 
 
+def _local_fallback(spark: SparkSession) -> str | None:
+    """For a single-machine session without a checkpoint folder, make one.
+
+    Only ``local`` masters get this: there every task runs on this machine,
+    so a temporary folder is visible to all of them.
+    """
+    if not spark.sparkContext.master.startswith("local"):
+        return None
+    root = tempfile.mkdtemp(prefix="quarry-checkpoints-")
+    spark.sparkContext.setCheckpointDir(root)
+    return spark.sparkContext.getCheckpointDir()
+
+
 def work_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared checkpoint folder for one job run.
 
     Raises when the session names no checkpoint folder: a job must not fall
     back to a path that only one machine can see.
     """
-    root = checkpoint_root(spark)
+    root = checkpoint_root(spark) or _local_fallback(spark)
     if not root:
         raise ValueError(
             "spark.checkpoint.dir is not set; point it at a folder shared by "
