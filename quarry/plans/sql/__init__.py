@@ -30,6 +30,7 @@ def load(name: str) -> str:
         text = text.replace("{clean_series_body}", _part("clean_series"))
     if "{clean_series}" in text:
         text = text.replace("{clean_series}", "WITH clean AS (\n" + _part("clean_series") + "\n)")
-    if "{population}" in text:
-        text = text.replace("{population}", _part("population"))
+    for part in ("population", "products", "events"):
+        if "{" + part + "}" in text:
+            text = text.replace("{" + part + "}", _part(part))
     return text
