@@ -58,6 +58,22 @@ def _norm(v):
     return v
 
 
+def close(a, b) -> bool:
+    """Row lists equal, floats compared with a relative tolerance."""
+    if len(a) != len(b):
+        return False
+    for ra, rb in zip(a, b):
+        if len(ra) != len(rb):
+            return False
+        for x, y in zip(ra, rb):
+            if isinstance(x, float) and isinstance(y, float):
+                if not math.isclose(x, y, rel_tol=1e-6, abs_tol=1e-9):
+                    return False
+            elif x != y:
+                return False
+    return True
+
+
 def rows_of(df) -> list[tuple]:
     return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=repr)
 
