@@ -353,3 +353,184 @@ def provenance_records(spark: SparkSession, base_dir: str, owner: str = OWNER) -
 
 def audit_object_integrity(spark: SparkSession, base_dir: str) -> DataFrame:
     return audit_object_integrity_from(_t(spark, base_dir, "mirror_objects"), _t(spark, base_dir, "download_attempts"))
+
+
+# Applying plans and whole mirror runs -------------------------------------------
+
+
+def winning_payloads(attempts: DataFrame) -> DataFrame:
+    """(url, content) of each URL's lowest successful attempt.
+
+    The winner is chosen on a payload-free projection; the payload bytes
+    then move once, in the join that fetches them.
+    """
+    ok = attempts.where(F.col("status") == 200)
+    winners = ok.groupBy("url").agg(F.min(F.struct("attempt", "attempt_id")).getField("attempt_id").alias("attempt_id"))
+    return ok.join(winners, ["url", "attempt_id"]).select("url", F.coalesce("content", F.lit(b"").cast("binary")).alias("content"))
+
+
+def apply_size_plan(plan: DataFrame, attempts: DataFrame, dest_root: str, parallelism: int | None = None) -> DataFrame:
+    """Download every ``download`` row of a size plan under ``dest_root``.
+
+    Payloads come from the download log; each file is written through a
+    temporary name and renamed.  Returns one row per planned download:
+    written, unchanged or failed (with the last download error).
+    """
+    from quarry.plans.downloads import download_outcomes_from
+    from quarry.sources.files import write_payloads
+
+    todo = plan.where(F.col("action") == "download").select("page_url", "name", "url", "path")
+    todo = todo.withColumn(
+        "target", F.concat(F.lit(dest_root.rstrip("/") + "/"), F.expr(f"substring(path, {len(LOCAL_ROOT) + 1})"))
+    )
+    with_payload = todo.join(winning_payloads(attempts), "url", "inner")
+    if parallelism:
+        with_payload = with_payload.repartition(parallelism)
+    written = write_payloads(with_payload.select(F.col("target").alias("path"), "content"))
+    done = todo.join(written.withColumnRenamed("path", "target"), "target", "inner").select(
+        "page_url", "name", "path", "status", "n_bytes", "error"
+    )
+    outcomes = download_outcomes_from(attempts).select("url", F.col("error").alias("last_error"))
+    failed = (
+        todo.join(winning_payloads(attempts).select("url"), "url", "left_anti")
+        .join(outcomes, "url", "left")
+        .select(
+            "page_url",
+            "name",
+            "path",
+            F.lit("failed").alias("status"),
+            F.lit(None).cast("bigint").alias("n_bytes"),
+            F.coalesce("last_error", F.lit("no download attempt")).alias("error"),
+        )
+    )
+    return done.unionByName(failed)
+
+
+def mirror_by_fingerprint_from(
+    pages: DataFrame, probes: DataFrame, attempts: DataFrame, objects: DataFrame, delete: bool = False, owner: str = OWNER
+) -> DataFrame:
+    """One decision row per listed file and per stale owned object.
+
+    First pass: skip unchanged files by headers (``plan_by_fingerprint``).
+    Files left to upload are hashed from their downloaded payload and
+    checked again: an equal stored MD5 skips them (their provenance is then
+    refreshed); a file whose download failed is reported with its error.
+    Stale owned objects are listed as ``delete`` when asked, else ``keep``.
+    """
+    from quarry.plans.downloads import download_outcomes_from
+
+    plan = plan_by_fingerprint_from(pages, probes, objects)
+    stored = normalized_objects(objects, owner).select(
+        "object_key", F.col("metadata")["source_md5"].alias("stored_md5")
+    )
+    digests = payload_digests_from(attempts).select("url", "md5_hex", "n_bytes")
+    listing = remote_listing_from(pages).select("page_url", "name", "url")
+    errors = download_outcomes_from(attempts).select("url", F.col("error").alias("download_error"))
+    first = plan.join(listing, ["page_url", "name"]).join(stored, "object_key", "left")
+    checked = first.join(digests, "url", "left").join(errors, "url", "left")
+    md5_same = (F.col("stored_md5") != "") & (F.col("stored_md5") == F.col("md5_hex"))
+    status = (
+        F.when(F.col("action") == "skip", F.struct(F.lit("skipped").alias("s"), F.col("reason").alias("r")))
+        .when(F.col("md5_hex").isNull(), F.struct(F.lit("failed").alias("s"), F.lit("download_failed").alias("r")))
+        .when(md5_same, F.struct(F.lit("skipped").alias("s"), F.lit("md5").alias("r")))
+        .otherwise(F.struct(F.lit("uploaded").alias("s"), F.col("reason").alias("r")))
+    )
+    files = checked.withColumn("_st", status).select(
+        "page_url",
+        "name",
+        "object_key",
+        F.col("_st.s").alias("status"),
+        F.col("_st.r").alias("reason"),
+        F.when(F.col("_st.s") == "failed", F.coalesce("download_error", F.lit("no download attempt"))).alias("error"),
+    )
+    stale = stale_owned_objects_from(pages, objects, owner).select(
+        "page_url",
+        "name",
+        "object_key",
+        F.lit("delete" if delete else "keep").alias("status"),
+        F.lit("not_listed").alias("reason"),
+        F.lit(None).cast("string").alias("error"),
+    )
+    return files.unionByName(stale)
+
+
+def apply_fingerprint_plan(
+    decisions: DataFrame, pages: DataFrame, probes: DataFrame, attempts: DataFrame, store_root: str, provenance_dir: str
+) -> DataFrame:
+    """Store ``uploaded`` files under ``store_root/<object_key>`` with provenance.
+
+    Provenance (metadata map, tags, tagging text and content MD5) of every
+    uploaded file -- and of files skipped by MD5, whose provenance is
+    refreshed -- is written as a new Parquet folder ``provenance_dir``.
+    """
+    from quarry.sources.files import write_payloads
+
+    chosen = decisions.where(
+        (F.col("status") == "uploaded") | ((F.col("status") == "skipped") & (F.col("reason") == "md5"))
+    )
+    prov = provenance_records_from(pages, probes, attempts).join(chosen.select("page_url", "name", "status"), ["page_url", "name"])
+    prov.write.mode("errorifexists").parquet(provenance_dir)
+    uploads = (
+        chosen.where(F.col("status") == "uploaded")
+        .join(remote_listing_from(pages).select("page_url", "name", "url"), ["page_url", "name"])
+        .join(winning_payloads(attempts), "url")
+        .select(F.concat(F.lit(store_root.rstrip("/") + "/"), F.col("object_key")).alias("path"), "content")
+    )
+    return write_payloads(uploads)
+
+
+def mirror_by_fingerprint(spark: SparkSession, base_dir: str, delete: bool = False) -> DataFrame:
+    return mirror_by_fingerprint_from(
+        _t(spark, base_dir, "index_pages"),
+        _t(spark, base_dir, "remote_probes"),
+        _t(spark, base_dir, "download_attempts"),
+        _t(spark, base_dir, "mirror_objects"),
+        delete,
+    )
+
+
+def mirror_until_stable_from(
+    pages: DataFrame, probes: DataFrame, attempts: DataFrame, local: DataFrame, max_rounds: int = 10
+) -> DataFrame:
+    """Repeat size-based mirror runs until one moves no file.
+
+    Each round plans against the current local manifest and downloads the
+    planned files whose download succeeds.  A download *moves* a file when
+    it changes the local copy (new file or new size); a file whose
+    advertised size never matches its payload is fetched again each round
+    but, once its copy is current, no longer moves.  The loop ends at the
+    first round that moves nothing, or after ``max_rounds`` (``stable`` tells
+    which).  The manifest is checkpointed every round.
+    """
+    from quarry.session import cut_lineage
+
+    spark = pages.sparkSession
+    sizes = cut_lineage(payload_digests_from(attempts).select("url", F.col("n_bytes").alias("new_size")))
+    manifest = cut_lineage(local.select("path", "size"))
+    rows = []
+    for rnd in range(1, max_rounds + 1):
+        plan = plan_by_size_from(pages, probes, manifest).where(F.col("action") == "download")
+        fetched = plan.join(sizes, "url").select("path", "local_size", F.col("new_size").alias("size"))
+        fetched = cut_lineage(fetched)
+        counts = fetched.agg(
+            F.count("*").alias("n"),
+            F.count(F.when(~F.col("local_size").eqNullSafe(F.col("size")), 1)).alias("moved"),
+        ).first()
+        n_planned = plan.count()
+        rows.append((rnd, n_planned, counts["n"], counts["moved"], n_planned - counts["n"], counts["moved"] == 0))
+        if counts["moved"] == 0:
+            break
+        moved = fetched.select("path", "size")
+        manifest = cut_lineage(manifest.join(moved.select("path"), "path", "left_anti").unionByName(moved))
+    schema = "round int, n_planned long, n_downloaded long, n_moved long, n_failed long, stable boolean"
+    return spark.createDataFrame(rows, schema)
+
+
+def mirror_until_stable(spark: SparkSession, base_dir: str, max_rounds: int = 10) -> DataFrame:
+    return mirror_until_stable_from(
+        _t(spark, base_dir, "index_pages"),
+        _t(spark, base_dir, "remote_probes"),
+        _t(spark, base_dir, "download_attempts"),
+        _t(spark, base_dir, "local_files"),
+        max_rounds,
+    )
