@@ -155,7 +155,7 @@ def scan_file_manifest(df: DataFrame, dir_col: str = "directory") -> DataFrame:
                     for n in names:
                         p = os.path.join(folder, n)
                         st = os.stat(p)
-                        rows.append((p, st.st_size, pd.Timestamp(st.st_mtime, unit="s")))
+                        rows.append((p, st.st_size, pd.Timestamp(st.st_mtime_ns // 1000, unit="us")))
             yield pd.DataFrame(rows, columns=["path", "size", "modified_at"])
 
     return df.select(dir_col).mapInPandas(run, MANIFEST)
