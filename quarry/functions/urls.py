@@ -46,24 +46,29 @@ def remove_dot_segments(path: Column) -> Column:
 
 
 def resolve_url(base: Column, ref: Column) -> Column:
-    """``ref`` resolved against ``base`` (RFC 3986 section 5.2.2)."""
+    """``ref`` resolved against ``base`` (RFC 3986 section 5.2.2).
+
+    The branch only decides which path to normalise and which prefix and
+    query to use, so the dot-segment fold runs once per row.
+    """
     r_scheme, r_auth, r_path, r_query, r_frag = (_part(ref, i) for i in (1, 3, 4, 5, 6))
     b_scheme, b_auth, b_path, b_query = (_part(base, i) for i in (1, 3, 4, 5))
+    own_root = (r_scheme != "") | (r_auth != "") | r_path.startswith("/")
+    same_doc = ~own_root & (r_path == "")
     base_dir = F.regexp_extract(b_path, r"^(.*/)?[^/]*$", 1)
     merged = F.when((b_auth != "") & (b_path == ""), F.concat(F.lit("/"), r_path)).otherwise(
         F.concat(base_dir, r_path)
     )
-    target = (
-        F.when(r_scheme != "", F.concat(r_scheme, r_auth, remove_dot_segments(r_path), r_query))
-        .when(r_auth != "", F.concat(b_scheme, r_auth, remove_dot_segments(r_path), r_query))
-        .when(
-            r_path == "",
-            F.concat(b_scheme, b_auth, b_path, F.when(r_query != "", r_query).otherwise(b_query)),
-        )
-        .when(r_path.startswith("/"), F.concat(b_scheme, b_auth, remove_dot_segments(r_path), r_query))
-        .otherwise(F.concat(b_scheme, b_auth, remove_dot_segments(merged), r_query))
+    path = F.when(same_doc, b_path).otherwise(
+        remove_dot_segments(F.when(own_root, r_path).otherwise(merged))
+    )
+    prefix = (
+        F.when(r_scheme != "", F.concat(r_scheme, r_auth))
+        .when(r_auth != "", F.concat(b_scheme, r_auth))
+        .otherwise(F.concat(b_scheme, b_auth))
     )
-    return F.when(ref.isNotNull() & base.isNotNull(), F.concat(target, r_frag))
+    query = F.when(same_doc & (r_query == ""), b_query).otherwise(r_query)
+    return F.when(ref.isNotNull() & base.isNotNull(), F.concat(prefix, path, query, r_frag))
 
 
 def link_file_name(href: Column) -> Column:
