@@ -19,7 +19,7 @@ from quarry.sources.tables import read_table
 
 # Root index page of the publisher's directory tree.
 PUBLISHER_ROOT = "https://data.stat-portal.example/pub/"
-# File names of series data files: a four-character survey code, ".data.".
+# File names of series data files: a four-character series family code, ".data.".
 SERIES_FILE_PATTERN = r"[a-z0-9]{4}\.data\."
 
 
