@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import os
 
 from pyspark.sql import functions as F
 
@@ -225,3 +226,18 @@ def test_metadata_keys_lowered_last_wins(spark):
     r = mirror.normalized_objects(objects).first()
     assert r.metadata == {"source_md5": "b"}
     assert r.etag == 'W/"abc'
+
+
+def test_land_snapshots_writes_one_file_per_url(spark, scratch_dir):
+    u1, u2 = population.NATIONAL_URL, population.NATIONAL_URL + "&geo=1"
+    feed = _feed(spark, [(u1, 200, json.dumps(POP)), (u2, 500, '{"error": "x"}'), (u1, 200, "not json")])
+    out = f"{scratch_dir}/landed"
+    errors = population.land_snapshots(feed, out)
+    assert sorted((r.url, r.outcome) for r in errors.collect()) == [(u1, "invalid_json"), (u2, "http_error")]
+    folders = [d for d in os.listdir(out) if d.startswith("url_key=")]
+    assert len(folders) == 1
+    files = [f for f in os.listdir(os.path.join(out, folders[0])) if f.endswith(".json")]
+    assert len(files) == 1
+    lines = open(os.path.join(out, folders[0], files[0])).read().splitlines()
+    assert len(lines) == 8
+    assert '"nation":null' in lines[3]
