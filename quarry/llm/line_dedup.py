@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import reduce
-from operator import and_, or_
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,33 +55,33 @@ def _fingerprints(hashes: Column) -> Column:
     """Selected (hash, -position) pairs: the least of each window, the last of equals."""
     places = F.sequence(F.lit(0), F.size(hashes) - GRAM_LINES)
     grams = F.transform(
-        places, lambda i: F.struct(F.xxhash64(F.slice(hashes, i + 1, GRAM_LINES)).alias("gram"), (-i).alias("back"))
+        places,
+        lambda i: F.struct(
+            F.xxhash64(*(F.get(hashes, i + j) for j in range(GRAM_LINES))).alias("gram"), (-i).alias("back")
+        ),
     )
-    windows = F.sequence(F.lit(1), F.size(hashes) - MIN_RUN + 1)
-    least = _let(grams, lambda g: F.transform(windows, lambda i: F.array_min(F.slice(g, i, WINDOW))))
+    windows = F.sequence(F.lit(0), F.size(hashes) - MIN_RUN)
+    least = _let(grams, lambda g: F.transform(windows, lambda i: F.least(*(F.get(g, i + j) for j in range(WINDOW)))))
     return F.when(F.size(hashes) >= MIN_RUN, F.array_distinct(least))
 
 
-def _repeated_lines(own: Column, first: Column, shift: Column) -> Column:
-    """Positions in ``own`` that lie in a run equal to ``first``, ``shift`` lines before."""
-    places = F.sequence(F.lit(0), F.size(own) - 1)
-    equal = F.transform(own, lambda line, i: F.coalesce(line == F.get(first, i - shift), F.lit(False)))
+def _run_starts(own: Column, first: Column, shift: Column) -> Column:
+    """Positions in ``own`` from which ``MIN_RUN`` lines equal those ``shift`` before in ``first``."""
 
-    def in_run(equal: Column, i: Column) -> Column:
-        """Whether any window of ``MIN_RUN`` lines around line ``i`` is equal throughout."""
-        windows = (
-            reduce(and_, (F.get(equal, i - back + j) for j in range(MIN_RUN) if j != back)) for back in range(MIN_RUN)
-        )
-        return F.get(equal, i) & reduce(or_, (F.coalesce(w, F.lit(False)) for w in windows))
+    def equal(i: Column) -> Column:
+        return F.coalesce(F.get(own, i) == F.get(first, i - shift), F.lit(False))
 
-    return _let(equal, lambda e: F.filter(places, lambda i: in_run(e, i)))
+    return F.filter(
+        F.sequence(F.lit(0), F.size(own) - MIN_RUN), lambda i: reduce(and_, (equal(i + j) for j in range(MIN_RUN)))
+    )
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
     """Lines to delete: ``key`` (see ``_row_key``) and ``lines``, positions from 0."""
     hashes = F.transform(text_lines(F.col("text")), lambda line: F.xxhash64(F.btrim(line, F.lit(" \t\r\n"))))
-    lined = saved(docs.select(_row_key(docs).alias("key"), hashes.alias("hashes")).dropDuplicates(["key"]), "line-hashes")
-    marks = lined.select("key", F.explode(_fingerprints(F.col("hashes"))).alias("mark")).select(
+    keyed = docs.select(_row_key(docs).alias("key"), hashes.alias("hashes")).dropDuplicates(["key"])
+    lined = saved(keyed.withColumn("marks", _fingerprints(F.col("hashes"))), "line-hashes")
+    marks = lined.select("key", F.explode("marks").alias("mark")).select(
         F.col("mark.gram").alias("gram"), F.struct("key", (-F.col("mark.back")).alias("line")).alias("at")
     )
     first = marks.groupBy("gram").agg(F.min("at").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
@@ -95,42 +95,44 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
         )
         .distinct()
     )
-    firsts = lined.select(F.col("key").alias("first_key"), F.col("hashes").alias("first_hashes"))
+    lined = lined.select("key", "hashes")
+    firsts = lined.toDF("first_key", "first_hashes")
     found = aligned.join(firsts, "first_key").join(lined, "key").select(
-        "key", _repeated_lines(F.col("hashes"), F.col("first_hashes"), F.col("shift")).alias("lines")
-    )
-    return (
-        found.where(F.size("lines") > 0)
-        .groupBy("key")
-        .agg(F.array_distinct(F.flatten(F.collect_set("lines"))).alias("lines"))
+        "key", _run_starts(F.col("hashes"), F.col("first_hashes"), F.col("shift")).alias("starts")
     )
+    starts = found.groupBy("key").agg(F.array_distinct(F.flatten(F.collect_set("starts"))).alias("starts"))
+    runs = F.transform("starts", lambda i: F.sequence(i, i + MIN_RUN - 1))
+    return starts.where(F.size("starts") > 0).select("key", F.array_distinct(F.flatten(runs)).alias("lines"))
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with later repeats of runs of lines deleted from ``text``.
 
-    ``docs`` needs ``doc_id`` (integer) and ``text``; all its columns are kept and
-    two are added: ``n_lines`` before, and ``n_removed``.  "Later" goes by ``doc_id``
-    and, within a text, by position.  Lines are compared without the white space
-    around them.  A null text stays null, and a text that consists of repeats
+    ``docs`` needs ``doc_id`` (integer) and ``text``; all its columns are kept, and
+    ``n_removed``, the number of deleted lines, is added or replaced.  "Later" goes by
+    ``doc_id`` and, within a text, by position.  Lines are compared without the white
+    space around them.  A null text stays null, and a text that consists of repeats
     becomes empty.  Rows that are equal in ``doc_id`` and text are one document: they
     are not repeats of each other.  Rows without ``doc_id`` come first, by text.
     """
     runs = saved(repeated_runs(docs), "repeated-runs").select(
         F.col("key").alias("_run_key"), F.col("lines").alias("_run_lines")
     )
-    lines = text_lines(F.col("text"))
-    rest = F.filter(lines, lambda line, i: ~F.array_contains("_run_lines", i))
-    text = F.when(F.col("_run_lines").isNull(), F.col("text")).otherwise(F.array_join(rest, ""))
-    columns = [text.alias(c) if c == "text" else F.col(c) for c in docs.columns if c not in ("n_lines", "n_removed")]
+
+    def without_runs(lines: Column) -> Column:
+        rest = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_run_lines"))
+        return F.array_join(F.transform(rest, lambda i: F.get(lines, i)), "")
+
+    text = F.when(F.col("_run_lines").isNull(), F.col("text")).otherwise(
+        _let(text_lines(F.col("text")), without_runs)
+    )
+    columns = [text.alias(c) if c == "text" else docs[c] for c in docs.columns if c != "n_removed"]
     return docs.join(runs, _row_key(docs) == F.col("_run_key"), "left").select(
-        *columns,
-        F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).alias("n_lines"),
-        F.coalesce(F.size("_run_lines"), F.lit(0)).alias("n_removed"),
+        *columns, F.coalesce(F.size("_run_lines"), F.lit(0)).alias("n_removed")
     )
 
 
 def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document of the ``documents`` table without repeated runs of lines."""
     docs = read_table(spark, base_dir, "documents")
-    return remove_repeated_lines(docs).select("doc_id", "n_lines", "n_removed", "text")
+    return remove_repeated_lines(docs).select("doc_id", "n_removed", "text")
