@@ -60,5 +60,16 @@ def events_of(messages: DataFrame, keep: list[str]) -> DataFrame:
 
 
 def sequencer_order(seq: Column) -> Column:
-    """Sequencers compared as hexadecimal numbers, via fixed-width text."""
-    return F.lpad(F.upper(seq), 64, "0")
+    """Sequencers compared as hexadecimal numbers: by length, then by digits."""
+    digits = F.ltrim(F.upper(seq), F.lit("0"))
+    return F.when(seq.isNotNull(), F.struct(F.length(digits).alias("length"), digits.alias("digits")))
+
+
+def utc_hour(time: Column) -> Column:
+    """Start of the UTC hour, whatever the session's time zone is."""
+    return F.timestamp_micros(F.floor(F.unix_micros(time) / F.lit(3_600_000_000)) * 3_600_000_000)
+
+
+def utc_date(time: Column) -> Column:
+    """UTC date, whatever the session's time zone is."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(time) / F.lit(86_400_000_000)).cast("int"))

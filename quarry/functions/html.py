@@ -1,65 +1,60 @@
 """Anchor extraction from HTML directory listings, as Spark expressions.
 
-The steps follow how an HTML tokenizer sees a listing:
-
-1. comments (``<!-- ... -->``) and the raw text of ``<script>`` and
-   ``<style>`` elements are removed, so anchors inside them do not count;
-2. every ``<a ...>`` start tag is found in document order (tag name in any
-   case; quoted attribute values may contain ``>``);
-3. each tag's attributes are split into name and value (double-quoted,
-   single-quoted or unquoted); a repeated attribute keeps its last value;
-4. character references in the value are decoded.
+One pattern walks a document as an HTML tokenizer does.  It consumes, in order, a
+comment, a whole script or style element, or any start tag with its attributes.  So an
+``<a`` inside a comment, a script or another tag's attribute is never taken for an
+anchor.  Its quantifiers are possessive: they need no stack, however long a tag is.
 
 Everything runs inside the JVM: no Python per row.
 """
 
 from __future__ import annotations
 
+from html.entities import name2codepoint
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Comments and raw-text elements, removed before looking for anchors.  An
-# unterminated comment or script runs to the end of the document.
-_COMMENT = r"(?s)<!--.*?(?:-->|$)"
-_RAW_TEXT = r"(?is)<(script|style)\b[^>]*>.*?(?:</\1\s*>|$)"
-# An <a> start tag: "<a" followed by white space, "/" or ">", then anything
-# up to the closing ">" that is not inside a quoted value.
-_A_TAG = r"(?i)<a(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*>"
-# One attribute inside a tag: name, then an optional value in double
-# quotes (group 2), single quotes (group 3) or unquoted (group 4).
-_ATTR = r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]*)))?"
-
-# Named character references decoded in attribute values, with their
-# characters.  "&amp;" is decoded last so "&amp;lt;" stays "&lt;".
-ENTITIES = [
-    ("&lt;", "<"),
-    ("&gt;", ">"),
-    ("&quot;", '"'),
-    ("&apos;", "'"),
-    ("&#39;", "'"),
-    ("&#x27;", "'"),
-    ("&#34;", '"'),
-    ("&#47;", "/"),
-    ("&nbsp;", " "),
-    ("&amp;", "&"),
-]
-
-
-def strip_non_markup(html: Column) -> Column:
-    """The document without comments and script or style content."""
-    return F.regexp_replace(F.regexp_replace(html, _COMMENT, " "), _RAW_TEXT, " ")
+# A value in double quotes, in single quotes, or up to white space or ">".
+_VALUE = r"""(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
+_ATTRIBUTE = rf"[^\s/>=]++(?:\s*+=\s*+{_VALUE})?+"
+# An unterminated comment or script runs to the end of the document.
+_MARKUP = (
+    r"(?is)<!--.*?(?:-->|\z)"
+    r"|<(script|style)\b[^>]*+>.*?(?:</\1\s*+>|\z)"
+    rf"|<[a-z][^\s/>]*+(?:[\s/]++|{_ATTRIBUTE})*+>"
+)
+_REFERENCE = r"^&(?:#([0-9]{1,7});?|#[xX]([0-9a-fA-F]{1,6});?|([a-zA-Z][a-zA-Z0-9]*);)"
 
 
 def anchor_tags(html: Column) -> Column:
     """Array of the ``<a ...>`` start tags of a document, in order."""
-    return F.regexp_extract_all(strip_non_markup(html), F.lit(_A_TAG), 0)
+    return F.filter(F.regexp_extract_all(html, F.lit(_MARKUP), F.lit(0)), lambda t: t.rlike(r"(?i)^<a[\s/>]"))
+
+
+def anchor_hrefs(html: Column) -> Column:
+    """Decoded ``href`` of every anchor of a document, null where it has none."""
+    return F.transform(anchor_tags(html), lambda tag: attribute(tag, "href"))
 
 
 def decode_entities(text: Column) -> Column:
-    out = text
-    for ref, char in ENTITIES:
-        out = F.replace(out, F.lit(ref), F.lit(char))
-    return out
+    """Text with numeric and named character references decoded, each once."""
+    names = F.map_from_arrays(F.lit(list(name2codepoint)), F.lit(list(name2codepoint.values())))
+
+    def decoded(part: Column) -> Column:
+        decimal, hexadecimal, name = (F.regexp_extract(part, _REFERENCE, group) for group in (1, 2, 3))
+        code = (
+            F.when(decimal != "", decimal.cast("int"))
+            .when(hexadecimal != "", F.conv(hexadecimal, 16, 10).cast("int"))
+            .when(name != "", F.try_element_at(names, name))
+        )
+        # Surrogates and numbers above the last code point are no characters.
+        valid = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
+        char = F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
+        return F.when(valid, F.concat(char, F.regexp_replace(part, _REFERENCE, ""))).otherwise(part)
+
+    parts = F.transform(F.split(text, "(?=&)", -1), decoded)
+    return F.when(F.contains(text, F.lit("&")), F.array_join(parts, "")).otherwise(text)
 
 
 def attribute(tag: Column, name: str) -> Column:
@@ -68,13 +63,9 @@ def attribute(tag: Column, name: str) -> Column:
     Null when the tag has no such attribute; an attribute without a value
     gives the empty string.  When the attribute repeats, the last one wins.
     """
-    body = F.regexp_extract(tag, r"(?is)^<a(.*)>$", 1)
-    names = F.regexp_extract_all(body, F.lit(_ATTR), 1)
-    dq = F.regexp_extract_all(body, F.lit(_ATTR), 2)
-    sq = F.regexp_extract_all(body, F.lit(_ATTR), 3)
-    uq = F.regexp_extract_all(body, F.lit(_ATTR), 4)
-    pairs = F.arrays_zip(names.alias("n"), dq.alias("d"), sq.alias("s"), uq.alias("u"))
-    hits = F.filter(pairs, lambda p: F.lower(p["n"]) == F.lit(name.lower()))
-    last = F.element_at(hits, -1)
-    raw = F.concat(last["d"], last["s"], last["u"])
-    return F.when(F.size(hits) > 0, decode_entities(raw))
+    body = F.regexp_replace(tag, r"^<[^\s/>]++", "")
+    hits = F.filter(
+        F.regexp_extract_all(body, F.lit(_ATTRIBUTE), F.lit(0)), lambda a: a.rlike(rf"(?i)^{name}(?:[\s=]|$)")
+    )
+    value = F.regexp_replace(F.try_element_at(hits, F.lit(-1)), r"^[^\s=]++\s*+=?+\s*+", "")
+    return decode_entities(F.regexp_replace(value, r"""(?s)^(["'])(.*)\1$""", "$2"))

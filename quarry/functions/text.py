@@ -18,8 +18,10 @@ SIGNED_DIGITS = r"^[+-]?[0-9]+$"
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 # Exact type used to add up decimal texts: sums do not depend on the order in
-# which partitions are combined, so ties are real ties.
+# which partitions are combined, so ties are real ties.  It takes values below
+# EXACT_BELOW, so that sums of very many rows still fit.
 EXACT_DECIMAL = "decimal(38,9)"
+EXACT_BELOW = 1e15
 
 
 def col_of(c: str | Column) -> Column:
@@ -50,9 +52,13 @@ def decimal_to_double(c: str | Column, trim: bool = True) -> Column:
 
 
 def decimal_to_exact(c: str | Column, trim: bool = True) -> Column:
-    """Decimal text as an exact decimal, for order-independent sums."""
+    """Decimal text as an exact decimal, for order-independent sums.
+
+    Null where that type would round the number or cannot hold it.
+    """
     t = trim_spaces(c) if trim else col_of(c)
-    return F.when(t.rlike(DECIMAL_TEXT), t.try_cast(EXACT_DECIMAL))
+    value, exact = decimal_to_double(c, trim), t.try_cast(EXACT_DECIMAL)
+    return F.when((F.abs(value) < EXACT_BELOW) & (exact.cast("double") == value), exact)
 
 
 def unreadable(raw: str | Column, parsed: Column) -> Column:

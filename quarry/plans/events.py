@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.events import events_of, record_bodies, sequencer_order
+from quarry.functions.events import events_of, record_bodies, sequencer_order, utc_date, utc_hour
 from quarry.sources.tables import read_table
 
 
@@ -51,7 +51,7 @@ def object_state_from(events: DataFrame) -> DataFrame:
 def arrivals_per_hour_from(events: DataFrame) -> DataFrame:
     """Distinct events and keys per UTC hour of event time."""
     d = distinct_events(events).where(F.col("event_time").isNotNull())
-    hour = F.date_trunc("hour", F.col("event_time"))
+    hour = utc_hour(F.col("event_time"))
     return d.groupBy(hour.alias("window_start")).agg(
         F.count("*").alias("n_events"), F.count_distinct("object_key").alias("n_keys")
     )
@@ -61,7 +61,7 @@ def event_delivery_lag_from(messages: DataFrame, accuracy: int = 10_000) -> Data
     """Per receipt day: events, approximate median and p99 of delivery lag."""
     ev = object_events_from(messages)
     lag = (F.unix_micros("received_at") - F.unix_micros("event_time")) / F.lit(1_000_000.0)
-    per_event = ev.select(F.to_date("received_at").alias("day"), lag.alias("lag"))
+    per_event = ev.select(utc_date(F.col("received_at")).alias("day"), lag.alias("lag"))
     q = F.percentile_approx("lag", [0.5, 0.99], accuracy)
     agg = per_event.groupBy("day").agg(F.count("*").alias("n_events"), q.alias("q"))
     return agg.select("day", "n_events", F.col("q")[0].alias("p50_lag"), F.col("q")[1].alias("p99_lag"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.html import anchor_tags, attribute
+from quarry.functions.html import anchor_hrefs
 from quarry.functions.urls import link_file_name, resolve_url
 from quarry.operators.ranking import best_per_group
 from quarry.session import cut_lineage
@@ -33,10 +33,14 @@ def latest_listings(pages: DataFrame) -> DataFrame:
         pages,
         ["page_url"],
         [F.col("fetched_at"), F.col("page_id")],
-        ["page_id", "fetched_at", "status", "html"],
+        ["page_id", "status"],
         pick="max",
     )
-    return latest.where(ok_fetch(latest)).select("page_url", "page_id", "fetched_at", "html")
+    # The fetch is picked on narrow columns, so only listings that count carry their HTML.
+    chosen = latest.where("status = 200").select("page_id")
+    return pages.where(ok_fetch(pages)).join(chosen, "page_id", "left_semi").select(
+        "page_url", "page_id", "fetched_at", "html"
+    )
 
 
 def anchors(listings: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -45,8 +49,9 @@ def anchors(listings: DataFrame, keep: list[str] | None = None) -> DataFrame:
     ``href`` is null when the tag has no href attribute.
     """
     keep = keep or ["page_url"]
-    tags = listings.select(*keep, F.posexplode(anchor_tags(F.col("html"))).alias("pos", "tag"))
-    return tags.select(*keep, F.col("pos").cast("int").alias("pos"), attribute(F.col("tag"), "href").alias("href"))
+    # The outer form needs no filter on the array, which would parse every page again.
+    rows = listings.select(*keep, F.posexplode_outer(anchor_hrefs(F.col("html"))).alias("pos", "href"))
+    return rows.where("pos is not null")
 
 
 def is_file_link(href: Column) -> Column:
@@ -81,8 +86,7 @@ def remote_listing_from(pages: DataFrame) -> DataFrame:
 def link_counts_per_page_from(pages: DataFrame) -> DataFrame:
     """Per listing: anchors with an href, kept links and distinct names."""
     listings = latest_listings(pages)
-    tags = listings.select("page_url", F.posexplode_outer(anchor_tags(F.col("html"))).alias("pos", "tag"))
-    rows = tags.select("page_url", attribute(F.col("tag"), "href").alias("href"))
+    rows = listings.select("page_url", F.explode_outer(anchor_hrefs(F.col("html"))).alias("href"))
     kept = is_file_link(F.col("href"))
     name = F.when(kept, link_file_name(F.col("href")))
     kept = kept & (name != "")
@@ -104,7 +108,7 @@ def directory_edges(pages: DataFrame) -> DataFrame:
     return rows.select("page_url", resolve_url(F.col("page_url"), F.col("href")).alias("child_url")).distinct()
 
 
-def crawl_directory_tree_from(pages: DataFrame, root: str = PUBLISHER_ROOT, max_depth: int = 64) -> DataFrame:
+def crawl_directory_tree_from(pages: DataFrame, root: str = PUBLISHER_ROOT) -> DataFrame:
     """Breadth-first walk over directory links from ``root``.
 
     Each level is one join of the frontier with the edge list followed by an
@@ -121,7 +125,7 @@ def crawl_directory_tree_from(pages: DataFrame, root: str = PUBLISHER_ROOT, max_
     reached = cut_lineage(reached)
     frontier = reached
     depth = 0
-    while depth < max_depth:
+    while True:
         depth += 1
         nxt = (
             frontier.select("page_url")

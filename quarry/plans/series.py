@@ -10,7 +10,7 @@ series or file holding a third of all lines does not overload one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import (
@@ -50,8 +50,15 @@ def clean_series(obs: DataFrame, keep_raw: bool = False) -> DataFrame:
     return obs.select(*cols)
 
 
-def _exact_sum(c: str = "value_exact"):
-    return F.sum(c).cast("double")
+def exact_and_rest(exact: str = "value_exact") -> tuple[Column, Column]:
+    """Sum of the exact decimals, and of the values that only a double holds."""
+    return F.sum(exact), F.sum(F.when(F.col(exact).isNull(), F.col("value")))
+
+
+def total_of(exact: Column, rest: Column) -> Column:
+    """Total of both sums as a double; null when there was no value at all."""
+    exact = exact.cast("double")
+    return F.when(rest.isNull(), exact).otherwise(F.coalesce(exact, F.lit(0.0)) + rest)
 
 
 def quarantine_reason(df: DataFrame) -> DataFrame:
@@ -114,7 +121,7 @@ def file_load_report_from(obs: DataFrame) -> DataFrame:
 def year_totals(clean: DataFrame) -> DataFrame:
     """Sum of value per (series_id, year) over every line; all-null sums null."""
     return clean.groupBy("series_id", "year").agg(
-        _exact_sum().alias("total_value"), F.count("*").alias("n_rows")
+        total_of(*exact_and_rest()).alias("total_value"), F.count("*").alias("n_rows")
     )
 
 

@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions.api_records import data_records
-from quarry.functions.events import events_of, record_bodies, sequencer_order
+from quarry.functions.events import events_of, record_bodies, sequencer_order, utc_hour
 from quarry.operators.ranking import best_per_group, largest_first, smallest_first
 from quarry.plans.population import unnest_records
-from quarry.plans.series import clean_series
+from quarry.plans.series import clean_series, exact_and_rest, total_of
 from quarry.session import work_dir
 from quarry.streaming.runner import read_or_empty, run_append, run_change_log, table_stream
 
@@ -146,7 +146,7 @@ def object_state_from_events(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _hour_partials(batch: DataFrame) -> DataFrame:
-    hour = F.date_trunc("hour", F.col("event_time"))
+    hour = utc_hour(F.col("event_time"))
     return (
         batch.where(F.col("event_time").isNotNull())
         .groupBy(hour.alias("window_start"), "object_key")
@@ -206,11 +206,12 @@ def stream_population_snapshots(spark: SparkSession, base_dir: str) -> DataFrame
 
 def _year_partials(batch: DataFrame) -> DataFrame:
     clean = clean_series(batch)
-    return clean.groupBy("series_id", "year").agg(F.sum("value_exact").alias("partial"))
+    exact, rest = exact_and_rest()
+    return clean.groupBy("series_id", "year").agg(exact.alias("partial"), rest.alias("partial_rest"))
 
 
 def best_year_from_partials(log: DataFrame) -> DataFrame:
-    totals = log.groupBy("series_id", "year").agg(F.sum("partial").cast("double").alias("total_value"))
+    totals = log.groupBy("series_id", "year").agg(total_of(F.sum("partial"), F.sum("partial_rest")).alias("total_value"))
     best = best_per_group(
         totals,
         ["series_id"],
