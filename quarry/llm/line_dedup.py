@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,18 +62,26 @@ def _fingerprints(hashes: Column) -> Column:
     )
     windows = F.sequence(F.lit(0), F.size(hashes) - MIN_RUN)
     least = _let(grams, lambda g: F.transform(windows, lambda i: F.least(*(F.get(g, i + j) for j in range(WINDOW)))))
-    return F.when(F.size(hashes) >= MIN_RUN, F.array_distinct(least))
+    # Neighbouring windows often select the same place; it is kept once.
+    once = _let(least, lambda x: F.filter(x, lambda mark, i: (i == 0) | (mark != F.get(x, i - 1))))
+    return F.when(F.size(hashes) >= MIN_RUN, once)
 
 
-def _run_starts(own: Column, first: Column, shift: Column) -> Column:
-    """Positions in ``own`` from which ``MIN_RUN`` lines equal those ``shift`` before in ``first``."""
+def _run_starts(own: Column, first: Column, shift: Column, matched: Column) -> Column:
+    """Positions in ``own`` from which ``MIN_RUN`` lines equal those ``shift`` before in ``first``.
+
+    ``matched`` are lines where the two share a fingerprint.  The texts are only compared
+    in full if such a match can be extended to a run.
+    """
 
     def equal(i: Column) -> Column:
         return F.coalesce(F.get(own, i) == F.get(first, i - shift), F.lit(False))
 
-    return F.filter(
-        F.sequence(F.lit(0), F.size(own) - MIN_RUN), lambda i: reduce(and_, (equal(i + j) for j in range(MIN_RUN)))
-    )
+    def run(i: Column) -> Column:
+        return reduce(and_, (equal(i + j) for j in range(MIN_RUN)))
+
+    extends = F.exists(matched, lambda i: reduce(or_, (run(i - back) for back in range(WINDOW))))
+    return F.when(extends, F.filter(F.sequence(F.lit(0), F.size(own) - MIN_RUN), run))
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
@@ -92,13 +100,15 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
             F.col("at.key").alias("key"),
             F.col("first.key").alias("first_key"),
             (F.col("at.line") - F.col("first.line")).alias("shift"),
+            F.col("at.line").alias("line"),
         )
-        .distinct()
+        .groupBy("key", "first_key", "shift")
+        .agg(F.collect_set("line").alias("matched"))
     )
     lined = lined.select("key", "hashes")
     firsts = lined.toDF("first_key", "first_hashes")
     found = aligned.join(firsts, "first_key").join(lined, "key").select(
-        "key", _run_starts(F.col("hashes"), F.col("first_hashes"), F.col("shift")).alias("starts")
+        "key", _run_starts(F.col("hashes"), F.col("first_hashes"), F.col("shift"), F.col("matched")).alias("starts")
     )
     starts = found.groupBy("key").agg(F.array_distinct(F.flatten(F.collect_set("starts"))).alias("starts"))
     runs = F.transform("starts", lambda i: F.sequence(i, i + MIN_RUN - 1))
