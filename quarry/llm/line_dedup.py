@@ -3,30 +3,31 @@
 A text is cut into lines, and long lines after each sentence end, so a passage is
 found even inside another paragraph.  Every pair of neighbouring lines is hashed.
 Of each window of such hashes the least is a fingerprint, which guarantees that two
-texts with ``MIN_RUN`` equal lines in a row share one.  A fingerprint seen before is
-aligned with its first position in the corpus, the match is extended both ways over
-the line hashes of the two texts, and runs of ``MIN_RUN`` lines or more are deleted
-from the later text.  The first occurrence always stays.
+texts with ``MIN_RUN`` equal lines in a row share one.  Positions that share a
+fingerprint are joined, and each match is extended by the line before it and the line
+after it.  Longer runs are chains of such matches, since the fingerprints of a run
+overlap.  The first occurrence of a run stays, and later ones are deleted.
 
-Each repeated fingerprint is matched with one position only, its first.  So the work
-grows with the number of repeats, not with its square, however common a passage is.
+A match carries its fingerprint and two line hashes, never a text or its lines.  So the
+work grows with the number of repeats, however common a passage or long a text is.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
-from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.joins import keep_matching
 from quarry.llm.storage import saved
 from quarry.sources.tables import read_table
 
 # Lines that are hashed together, and hashes in a window.
 GRAM_LINES = 2
 WINDOW = 2
+
+# Shortest run that is deleted: a fingerprint and one line beside it.
 MIN_RUN = GRAM_LINES + WINDOW - 1
 
 # A line ends after a line feed, or after a sentence end and a space.
@@ -52,7 +53,10 @@ def _row_key(docs: DataFrame) -> Column:
 
 
 def _fingerprints(hashes: Column) -> Column:
-    """Selected (hash, -position) pairs: the least of each window, the last of equals."""
+    """Selected pairs of lines: ``gram``, ``line`` and the hashes of the lines around them.
+
+    Of each window the least gram is taken, and the last of equals.
+    """
     places = F.sequence(F.lit(0), F.size(hashes) - GRAM_LINES)
     grams = F.transform(
         places,
@@ -64,55 +68,41 @@ def _fingerprints(hashes: Column) -> Column:
     least = _let(grams, lambda g: F.transform(windows, lambda i: F.least(*(F.get(g, i + j) for j in range(WINDOW)))))
     # Neighbouring windows often select the same place; it is kept once.
     once = _let(least, lambda x: F.filter(x, lambda mark, i: (i == 0) | (mark != F.get(x, i - 1))))
-    return F.when(F.size(hashes) >= MIN_RUN, once)
-
-
-def _run_starts(own: Column, first: Column, shift: Column, matched: Column) -> Column:
-    """Positions in ``own`` from which ``MIN_RUN`` lines equal those ``shift`` before in ``first``.
-
-    ``matched`` are lines where the two share a fingerprint.  The texts are only compared
-    in full if such a match can be extended to a run.
-    """
-
-    def equal(i: Column) -> Column:
-        return F.coalesce(F.get(own, i) == F.get(first, i - shift), F.lit(False))
-
-    def run(i: Column) -> Column:
-        return reduce(and_, (equal(i + j) for j in range(MIN_RUN)))
-
-    extends = F.exists(matched, lambda i: reduce(or_, (run(i - back) for back in range(WINDOW))))
-    return F.when(extends, F.filter(F.sequence(F.lit(0), F.size(own) - MIN_RUN), run))
+    marks = F.transform(
+        once,
+        lambda m: F.struct(
+            m["gram"].alias("gram"),
+            (-m["back"]).alias("line"),
+            F.get(hashes, -m["back"] - 1).alias("before"),
+            F.get(hashes, GRAM_LINES - m["back"]).alias("after"),
+        ),
+    )
+    return F.when(F.size(hashes) >= MIN_RUN, marks)
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
     """Lines to delete: ``key`` (see ``_row_key``) and ``lines``, positions from 0."""
     hashes = F.transform(text_lines(F.col("text")), lambda line: F.xxhash64(F.btrim(line, F.lit(" \t\r\n"))))
-    keyed = docs.select(_row_key(docs).alias("key"), hashes.alias("hashes")).dropDuplicates(["key"])
-    lined = saved(keyed.withColumn("marks", _fingerprints(F.col("hashes"))), "line-hashes")
-    marks = lined.select("key", F.explode("marks").alias("mark")).select(
-        F.col("mark.gram").alias("gram"), F.struct("key", (-F.col("mark.back")).alias("line")).alias("at")
-    )
-    first = marks.groupBy("gram").agg(F.min("at").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    aligned = (
-        marks.join(first, "gram")
-        .where(F.col("at") != F.col("first"))
-        .select(
-            F.col("at.key").alias("key"),
-            F.col("first.key").alias("first_key"),
-            (F.col("at.line") - F.col("first.line")).alias("shift"),
-            F.col("at.line").alias("line"),
-        )
-        .groupBy("key", "first_key", "shift")
-        .agg(F.collect_set("line").alias("matched"))
+    lined = docs.select(_row_key(docs).alias("key"), hashes.alias("hashes"))
+    marks = saved(lined.select("key", F.inline(_fingerprints(F.col("hashes")))), "line-fingerprints")
+    shared = marks.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
+
+    # A run is named by its fingerprint and the line that extends it on one side.
+    sides = F.array(
+        F.struct(F.lit(-1).alias("side"), F.col("before").alias("next"), (F.col("line") - 1).alias("line")),
+        F.struct(F.lit(1).alias("side"), F.col("after").alias("next"), F.col("line").alias("line")),
     )
-    lined = lined.select("key", "hashes")
-    firsts = lined.toDF("first_key", "first_hashes")
-    found = aligned.join(firsts, "first_key").join(lined, "key").select(
-        "key", _run_starts(F.col("hashes"), F.col("first_hashes"), F.col("shift"), F.col("matched")).alias("starts")
+    extended = keep_matching(marks, saved(shared, "shared-fingerprints"), "gram").select("gram", "key", F.inline(sides))
+    runs = saved(
+        extended.where("next is not null").select("gram", "side", "next", F.struct("key", "line").alias("at")),
+        "line-runs",
     )
-    starts = found.groupBy("key").agg(F.array_distinct(F.flatten(F.collect_set("starts"))).alias("starts"))
-    runs = F.transform("starts", lambda i: F.sequence(i, i + MIN_RUN - 1))
-    return starts.where(F.size("starts") > 0).select("key", F.array_distinct(F.flatten(runs)).alias("lines"))
+    name = ["gram", "side", "next"]
+    first = runs.groupBy(name).agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    later = runs.join(first.where("first <> last").drop("last"), name).where("at <> first")
+    starts = later.groupBy("at.key").agg(F.collect_set("at.line").alias("starts"))
+    lines = F.transform("starts", lambda i: F.sequence(i, i + MIN_RUN - 1))
+    return starts.select("key", F.array_distinct(F.flatten(lines)).alias("lines"))
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
