@@ -19,7 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.joins import keep_matching
+from quarry.llm.joins import join_counted
 from quarry.llm.storage import saved
 from quarry.sources.tables import read_table
 
@@ -85,21 +85,21 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     hashes = F.transform(text_lines(F.col("text")), lambda line: F.xxhash64(F.btrim(line, F.lit(" \t\r\n"))))
     lined = docs.select(_row_key(docs).alias("key"), hashes.alias("hashes"))
     marks = saved(lined.select("key", F.inline(_fingerprints(F.col("hashes")))), "line-fingerprints")
-    shared = marks.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
+    shared = marks.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1")
 
     # A run is named by its fingerprint and the line that extends it on one side.
     sides = F.array(
         F.struct(F.lit(-1).alias("side"), F.col("before").alias("next"), (F.col("line") - 1).alias("line")),
         F.struct(F.lit(1).alias("side"), F.col("after").alias("next"), F.col("line").alias("line")),
     )
-    extended = keep_matching(marks, saved(shared, "shared-fingerprints"), "gram").select("gram", "key", F.inline(sides))
+    extended = join_counted(marks, saved(shared, "shared-fingerprints"), ["gram"]).select("gram", "key", F.inline(sides))
     runs = saved(
         extended.where("next is not null").select("gram", "side", "next", F.struct("key", "line").alias("at")),
         "line-runs",
     )
     name = ["gram", "side", "next"]
-    first = runs.groupBy(name).agg(F.min("at").alias("first"), F.max("at").alias("last"))
-    later = runs.join(first.where("first <> last").drop("last"), name).where("at <> first")
+    first = runs.groupBy(name).agg(F.min("at").alias("first"), F.max("at").alias("last"), F.count("*").alias("n"))
+    later = join_counted(runs, saved(first.where("first <> last").drop("last"), "first-runs"), name).where("at <> first")
     starts = later.groupBy("at.key").agg(F.collect_set("at.line").alias("starts"))
     lines = F.transform("starts", lambda i: F.sequence(i, i + MIN_RUN - 1))
     return starts.select("key", F.array_distinct(F.flatten(lines)).alias("lines"))
