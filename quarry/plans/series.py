@@ -86,12 +86,13 @@ def write_staged_series(obs: DataFrame, clean_path: str, quarantine_path: str) -
     """Write the clean table and the quarantined lines with their reason.
 
     Both outputs come from one typed projection; the clean table keeps every
-    line (bad fields as null) and the quarantine lists the lines to review.
+    line (bad fields as null) and the quarantine lists those whose year or value
+    is there but cannot be read.
     """
     typed = quarantine_reason(clean_series(obs, keep_raw=True))
     typed.select(*CLEAN_COLUMNS).write.mode("overwrite").parquet(clean_path)
     (
-        typed.where(F.col("reason").isNotNull())
+        typed.where(F.col("reason").isin("bad_year", "bad_value"))
         .select("file_name", "line_no", "series_id", "raw_year", "raw_value", "reason")
         .write.mode("overwrite")
         .parquet(quarantine_path)
@@ -212,15 +213,15 @@ def series_latest_revision_from(obs: DataFrame) -> DataFrame:
 
 
 def merge_revisions(current: DataFrame, updates: DataFrame) -> DataFrame:
-    """Merge revised lines into a current series table, newest line winning.
+    """Merge revised lines into a current series table.
 
-    Both sides have the ``series_latest_revision`` columns.  A key present in
-    both keeps the row with the larger ``line_no`` (the update on a tie).
+    Both sides have the ``series_latest_revision`` columns.  A key present in both
+    takes the update, whose file may have been landed anew with fewer lines.
     """
     keys = ["file_name", "series_id", "year", "period"]
     tagged = current.withColumn("_src", F.lit(0)).unionByName(updates.withColumn("_src", F.lit(1)))
     best = best_per_group(
-        tagged, keys, [F.col("line_no"), F.col("_src")], ["value", "footnote_codes", "line_no"], pick="max"
+        tagged, keys, [F.col("_src"), F.col("line_no")], ["value", "footnote_codes", "line_no"], pick="max"
     )
     return best.select(*keys, "value", "footnote_codes", "line_no")
 
