@@ -14,6 +14,8 @@ Paths map between the three places a file lives:
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from quarry.functions.urls import ancestor_directories, base_name, relative_to,
 from quarry.operators.ranking import best_per_group
 from quarry.plans.downloads import payload_digests_from
 from quarry.plans.links import PUBLISHER_ROOT, remote_listing_from
+from quarry.session import cut_lineage
 from quarry.sources.tables import read_table
 
 LOCAL_ROOT = "/srv/mirror/"
@@ -374,7 +377,8 @@ def apply_size_plan(plan: DataFrame, attempts: DataFrame, dest_root: str, parall
 
     Payloads come from the download log; each file is written through a
     temporary name and renamed.  Returns one row per planned download:
-    written, unchanged or failed (with the last download error).
+    written, unchanged or failed (with the last download error).  The files
+    are written before this returns, and reading the rows does not repeat it.
     """
     from quarry.plans.downloads import download_outcomes_from
     from quarry.sources.files import write_payloads
@@ -386,7 +390,7 @@ def apply_size_plan(plan: DataFrame, attempts: DataFrame, dest_root: str, parall
     with_payload = todo.join(winning_payloads(attempts), "url", "inner")
     if parallelism:
         with_payload = with_payload.repartition(parallelism)
-    written = write_payloads(with_payload.select(F.col("target").alias("path"), "content"))
+    written = cut_lineage(write_payloads(with_payload.select(F.col("target").alias("path"), "content")))
     done = todo.join(written.withColumnRenamed("path", "target"), "target", "inner").select(
         "page_url", "name", "path", "status", "n_bytes", "error"
     )
@@ -412,27 +416,36 @@ def mirror_by_fingerprint_from(
     """One decision row per listed file and per stale owned object.
 
     First pass: skip unchanged files by headers (``plan_by_fingerprint``).
-    Files left to upload are hashed from their downloaded payload and
-    checked again: an equal stored MD5 skips them (their provenance is then
-    refreshed); a file whose download failed is reported with its error.
+    Files left to upload are checked again with the MD5 and length of their
+    downloaded payload: an equal stored MD5, or an equal length and time, skips
+    them (their provenance is then refreshed).  The ETag is the same as in the
+    first pass.  A file whose download failed is reported with its error.
     Stale owned objects are listed as ``delete`` when asked, else ``keep``.
     """
     from quarry.plans.downloads import download_outcomes_from
 
     plan = plan_by_fingerprint_from(pages, probes, objects)
     stored = normalized_objects(objects, owner).select(
-        "object_key", F.col("metadata")["source_md5"].alias("stored_md5")
+        "object_key",
+        F.col("metadata")["source_md5"].alias("stored_md5"),
+        F.col("metadata")["source_length"].alias("stored_length"),
+        F.col("metadata")["source_last_modified"].alias("stored_time"),
     )
+    times = latest_probes(probes).select("url", "last_modified")
     digests = payload_digests_from(attempts).select("url", "md5_hex", "n_bytes")
     listing = remote_listing_from(pages).select("page_url", "name", "url")
     errors = download_outcomes_from(attempts).select("url", F.col("error").alias("download_error"))
     first = plan.join(listing, ["page_url", "name"]).join(stored, "object_key", "left")
-    checked = first.join(digests, "url", "left").join(errors, "url", "left")
-    md5_same = (F.col("stored_md5") != "") & (F.col("stored_md5") == F.col("md5_hex"))
+    checked = first.join(digests, "url", "left").join(errors, "url", "left").join(times, "url", "left")
+    md5_same = _matches(F.col("stored_md5"), F.col("md5_hex"))
+    length_and_time_same = _matches(F.col("stored_length"), F.col("n_bytes").cast("string")) & _matches(
+        F.col("stored_time"), F.col("last_modified")
+    )
     status = (
         F.when(F.col("action") == "skip", F.struct(F.lit("skipped").alias("s"), F.col("reason").alias("r")))
         .when(F.col("md5_hex").isNull(), F.struct(F.lit("failed").alias("s"), F.lit("download_failed").alias("r")))
         .when(md5_same, F.struct(F.lit("skipped").alias("s"), F.lit("md5").alias("r")))
+        .when(length_and_time_same, F.struct(F.lit("skipped").alias("s"), F.lit("payload_length_and_time").alias("r")))
         .otherwise(F.struct(F.lit("uploaded").alias("s"), F.col("reason").alias("r")))
     )
     files = checked.withColumn("_st", status).select(
@@ -459,24 +472,31 @@ def apply_fingerprint_plan(
 ) -> DataFrame:
     """Store ``uploaded`` files under ``store_root/<object_key>`` with provenance.
 
-    Provenance (metadata map, tags, tagging text and content MD5) of every
-    uploaded file -- and of files skipped by MD5, whose provenance is
-    refreshed -- is written as a new Parquet folder ``provenance_dir``.
+    Files are stored first.  Provenance (metadata map, tags, tagging text and
+    content MD5) of those that were stored, and of files skipped after their
+    download, is then written as a new Parquet folder ``provenance_dir``.  So a
+    file that could not be stored has no record that calls it current.  Returns
+    one status row per file to store.
     """
     from quarry.sources.files import write_payloads
 
-    chosen = decisions.where(
-        (F.col("status") == "uploaded") | ((F.col("status") == "skipped") & (F.col("reason") == "md5"))
-    )
-    prov = provenance_records_from(pages, probes, attempts).join(chosen.select("page_url", "name", "status"), ["page_url", "name"])
-    prov.write.mode("errorifexists").parquet(provenance_dir)
+    root = store_root.rstrip("/") + "/"
     uploads = (
-        chosen.where(F.col("status") == "uploaded")
+        decisions.where(F.col("status") == "uploaded")
         .join(remote_listing_from(pages).select("page_url", "name", "url"), ["page_url", "name"])
         .join(winning_payloads(attempts), "url")
-        .select(F.concat(F.lit(store_root.rstrip("/") + "/"), F.col("object_key")).alias("path"), "content")
+        .select(F.concat(F.lit(root), F.col("object_key")).alias("path"), "content")
+    )
+    stored = cut_lineage(write_payloads(uploads))
+    refreshed = decisions.where((F.col("status") == "skipped") & F.col("reason").isin("md5", "payload_length_and_time"))
+    current = (
+        stored.where(F.col("status") != "failed")
+        .select(F.substring("path", len(root) + 1, F.length("path")).alias("object_key"), F.lit("uploaded").alias("status"))
+        .unionByName(refreshed.select("object_key", "status"))
     )
-    return write_payloads(uploads)
+    records = provenance_records_from(pages, probes, attempts).join(current, "object_key")
+    records.write.mode("errorifexists").parquet(provenance_dir)
+    return stored
 
 
 def mirror_by_fingerprint(spark: SparkSession, base_dir: str, delete: bool = False) -> DataFrame:
@@ -490,7 +510,7 @@ def mirror_by_fingerprint(spark: SparkSession, base_dir: str, delete: bool = Fal
 
 
 def mirror_until_stable_from(
-    pages: DataFrame, probes: DataFrame, attempts: DataFrame, local: DataFrame, max_rounds: int = 10
+    pages: DataFrame, probes: DataFrame, attempts: DataFrame, local: DataFrame
 ) -> DataFrame:
     """Repeat size-based mirror runs until one moves no file.
 
@@ -499,16 +519,14 @@ def mirror_until_stable_from(
     it changes the local copy (new file or new size); a file whose
     advertised size never matches its payload is fetched again each round
     but, once its copy is current, no longer moves.  The loop ends at the
-    first round that moves nothing, or after ``max_rounds`` (``stable`` tells
-    which).  The manifest is checkpointed every round.
+    first round that moves nothing, which is marked ``stable``.  There always is
+    one, since the payloads stay the same.  The manifest is checkpointed every round.
     """
-    from quarry.session import cut_lineage
-
     spark = pages.sparkSession
     sizes = cut_lineage(payload_digests_from(attempts).select("url", F.col("n_bytes").alias("new_size")))
     manifest = cut_lineage(local.select("path", "size"))
     rows = []
-    for rnd in range(1, max_rounds + 1):
+    for rnd in count(1):
         plan = plan_by_size_from(pages, probes, manifest).where(F.col("action") == "download")
         fetched = plan.join(sizes, "url").select("path", "local_size", F.col("new_size").alias("size"))
         fetched = cut_lineage(fetched)
@@ -526,11 +544,10 @@ def mirror_until_stable_from(
     return spark.createDataFrame(rows, schema)
 
 
-def mirror_until_stable(spark: SparkSession, base_dir: str, max_rounds: int = 10) -> DataFrame:
+def mirror_until_stable(spark: SparkSession, base_dir: str) -> DataFrame:
     return mirror_until_stable_from(
         _t(spark, base_dir, "index_pages"),
         _t(spark, base_dir, "remote_probes"),
         _t(spark, base_dir, "download_attempts"),
         _t(spark, base_dir, "local_files"),
-        max_rounds,
     )
