@@ -34,11 +34,11 @@ PUNCTUATION = ".,;:!?\"'()[]{}<>*#$%&|-_"
 EXAMPLES_PER_LABEL = 5_000
 VOCABULARY = 2_000
 
-# A term counts when it is in this many toxic examples and in this share of them,
-# and its odds there are this many times as high as in clean ones.
-LEAST_EXAMPLES = 3
-LEAST_SHARE = 0.02
-LEAST_ODDS = 20.0
+# A term counts when it is in this many toxic examples, and its odds there are this many
+# times as high as in clean ones.  No share of all toxic examples is asked for, since the
+# words of a language with few examples would not reach it.
+LEAST_EXAMPLES = 4
+LEAST_ODDS = 40.0
 
 NEIGHBOURS = 15
 BLOCK = 64
@@ -142,7 +142,7 @@ def toxicity_index(labelled: DataFrame) -> BlockMaxIndex:
         examples.select("toxic", F.explode(F.map_keys("terms")).alias("term"))
         .groupBy("term")
         .agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c"))
-        .where((F.col("t") >= max(LEAST_EXAMPLES, LEAST_SHARE * toxic)) & (odds >= LEAST_ODDS) & (F.col("term") != ""))
+        .where((F.col("t") >= LEAST_EXAMPLES) & (odds >= LEAST_ODDS) & (F.col("term") != ""))
         .orderBy(F.desc("t"), "term")
         .limit(VOCABULARY)
         .collect()

@@ -45,6 +45,15 @@ def test_toxicity_of_held_out_documents(spark, sf_small):
     assert shares[1] >= 0.5 and shares[0] <= 0.1
 
 
+def test_toxic_words_of_a_language_with_few_examples_count(spark):
+    # Made up: two invented toxic words, one of a language with 6 of 406 toxic examples.
+    texts = [("common grobian", 1)] * 400 + [("raro zoquete", 1)] * 6 + [("common raro", 0)] * 2500
+    labelled = spark.createDataFrame([(i, *row) for i, row in enumerate(texts)], "doc_id long, text string, toxic int")
+    rows = spark.createDataFrame([(1, "un zoquete"), (2, "the grobian"), (3, "raro")], "doc_id long, text string")
+    found = toxicity.score_toxicity(rows, toxicity.toxicity_index(labelled)).collect()
+    assert {r.doc_id: r.predicted for r in found} == {1: 1, 2: 1, 3: 0}
+
+
 def test_toxicity_without_labels(spark):
     rows = spark.createDataFrame([(1, "text"), (None, None)], "doc_id long, text string")
     index = toxicity.toxicity_index(rows.withColumn("toxic", F.lit(None).cast("int")))
