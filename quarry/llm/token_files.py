@@ -126,16 +126,26 @@ def scaled_frequencies(counts: np.ndarray) -> np.ndarray:
 def _piece_encoder(tokenizer: str) -> Callable[[str], bytes]:
     """Function from a text to its ids as little-endian 32-bit integers.
 
-    It stays with a Python worker, and so does its cache of pieces.
+    It stays with a Python worker, and so does its cache of pieces.  Added tokens, such as
+    special ones, have ids of their own wherever their strings occur, also across pieces.
     """
     model = Tokenizer.from_str(tokenizer)
-    model.encode_special_tokens = True  # their strings in a text are ordinary text
+    added = [re.escape(token.content) for token in model.get_added_tokens_decoder().values()]
+    # The longest of those that start at a place counts, as in the tokenizer.
+    borders = re.compile(f"({'|'.join(sorted(added, key=len, reverse=True))})") if added else None
 
     @lru_cache(CACHED_PIECES)
     def piece_ids(piece: str) -> bytes:
         return np.array(model.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
 
-    return lambda text: b"".join(map(piece_ids, _PIECES.findall(text)))
+    def text_ids(text: str) -> bytes:
+        parts = borders.split(text) if borders else [text]
+        # Every second part is an added token.
+        return b"".join(
+            piece_ids(piece) for i, part in enumerate(parts) for piece in ([part] if i % 2 else _PIECES.findall(part))
+        )
+
+    return text_ids
 
 
 def _tokenize(tokenizer: str):

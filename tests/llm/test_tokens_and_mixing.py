@@ -16,7 +16,7 @@ from quarry.session import work_dir
 
 # Made up: odd white space, special strings, scripts and long words.
 TEXTS = [
-    None, "", " ", "Hello  world", "a\n\n b\t c ", "it's <|endoftext|> 12ab", "x\u00a0y\u3000 z", "naïve 日本語 😀", "\x00a",
+    None, "", " ", "Hello  world", "a\n\n b\t c ", "it's <|endoftext|> 12ab", "a  <|endoftext|><|endoftext|>\n b<|endoftext|", "x\u00a0y\u3000 z", "naïve 日本語 😀", "\x00a",
     "▁", "ab" * 3000, "the cat and the hat " * 40,
 ]
 
@@ -44,7 +44,6 @@ def test_token_files_hold_the_tokenizers_ids(spark, texts):
     file = os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE)
     token_files.write_token_files(texts, path, file)
     tokenizer = Tokenizer.from_file(file)
-    tokenizer.encode_special_tokens = True
     found = {r.doc_id: (r.start, bytes(r.ids)) for r in token_files.read_token_files(spark, path).collect()}
     start = 0
     for i, text in enumerate(TEXTS):
