@@ -1,14 +1,16 @@
 """Removal of repeated runs of lines by winnowing.
 
 A text is cut into lines, and long lines after each sentence end, so a passage is
-found even inside another paragraph.  Every pair of neighbouring lines is hashed.
+found even inside another paragraph.  Lines that are still long are cut after the word
+with the least hash of each window of words.  So equal passages are cut at equal places,
+whatever stands around them.  Every pair of neighbouring pieces is hashed.
 Of each window of such hashes the least is a fingerprint, which guarantees that two
-texts with ``MIN_RUN`` equal lines in a row share one.  Positions that share a
-fingerprint are joined, and each match is extended by the line before it and the line
+texts with ``MIN_RUN`` equal pieces in a row share one.  Positions that share a
+fingerprint are joined, and each match is extended by the piece before it and the piece
 after it.  Longer runs are chains of such matches, since the fingerprints of a run
 overlap.  The first occurrence of a run stays, and later ones are deleted.
 
-A match carries its fingerprint and two line hashes, never a text or its lines.  So the
+A match carries its fingerprint and two piece hashes, never a text or its lines.  So the
 work grows with the number of repeats, however common a passage or long a text is.
 """
 
@@ -23,15 +25,23 @@ from quarry.llm.joins import join_counted
 from quarry.llm.storage import saved
 from quarry.sources.tables import read_table
 
-# Lines that are hashed together, and hashes in a window.
+# Pieces that are hashed together, and hashes in a window.
 GRAM_LINES = 2
 WINDOW = 2
 
-# Shortest run that is deleted: a fingerprint and one line beside it.
+# Shortest run that is found: a fingerprint and one piece beside it.
 MIN_RUN = GRAM_LINES + WINDOW - 1
 
+# A repeated passage of this many words is always found.  A piece of a long line has at most
+# CUT_WORDS words, and fewer than that are lost at each end of the passage, so what is left
+# has RUN_WORDS words or more, in at least MIN_RUN pieces.
+PASSAGE_WORDS = 50
+CUT_WORDS = 12
+RUN_WORDS = PASSAGE_WORDS - 2 * (CUT_WORDS - 1)
+
 # A line ends after a line feed, or after a sentence end and a space.
 LINE_END = r"(?<=\n)|(?<=[.!?] )"
+WORD_START = r"(?<=\s)(?=\S)"
 
 
 def _let(value: Column, then: Callable[[Column], Column]) -> Column:
@@ -44,6 +54,61 @@ def text_lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), LINE_END, -1)
 
 
+def _line_pieces(line: Column) -> Column:
+    """Pieces of a line, cut after the word with the least hash of each window; the last of equals."""
+
+    def cut(words: Column) -> Column:
+        marks = F.transform(words, lambda w, i: F.struct(F.xxhash64(F.btrim(w, F.lit(" \t\r\n"))).alias("h"), (-i).alias("back")))
+        windows = F.sequence(F.lit(1), F.size(words) - CUT_WORDS + 1)
+        least = _let(marks, lambda m: F.transform(windows, lambda i: 1 - F.array_min(F.slice(m, i, CUT_WORDS))["back"]))
+        ends = F.array_distinct(F.concat(least, F.array(F.size(words))))
+
+        def between(ends: Column) -> Column:
+            def piece(end: Column, i: Column) -> Column:
+                start = F.coalesce(F.get(ends, i - 1), F.lit(0))
+                return F.array_join(F.slice(words, start + 1, end - start), "")
+
+            return F.transform(ends, piece)
+
+        return _let(ends, between)
+
+    return _let(F.split(line, WORD_START, -1), lambda w: F.when(F.size(w) < CUT_WORDS, F.array(line)).otherwise(cut(w)))
+
+
+def text_pieces(text: Column) -> Column:
+    """Pieces of a text in order: ``text``, and ``line``, the number of the line it is from."""
+    return F.flatten(
+        F.transform(
+            text_lines(text),
+            lambda line, n: F.transform(_line_pieces(line), lambda p: F.struct(p.alias("text"), n.alias("line"))),
+        )
+    )
+
+
+def _long_runs(pieces: Column, found: Column) -> Column:
+    """Those of the ``found`` positions whose run has ``RUN_WORDS`` words or ``MIN_RUN`` whole lines."""
+
+    def runs(at: Column) -> Column:
+        firsts = F.filter(at, lambda x, i: (i == 0) | (F.get(at, i - 1) != x - 1))
+        lasts = F.filter(at, lambda x, i: (i == F.size(at) - 1) | (F.get(at, i + 1) != x + 1))
+        return F.zip_with(firsts, lasts, lambda a, b: F.struct(a.alias("first"), b.alias("last")))
+
+    def long(run: Column) -> Column:
+        first, last = run["first"], run["last"]
+
+        def line(i: Column) -> Column:
+            return F.coalesce(F.get(pieces, i)["line"], F.lit(-1))
+
+        begun = (line(first - 1) == line(first)).cast("int")
+        unended = (line(last + 1) == line(last)).cast("int")
+        own = F.slice(pieces, first + 1, last - first + 1)
+        words = F.aggregate(own, F.lit(0), lambda n, p: n + F.regexp_count(p["text"], F.lit(r"\S+")))
+        return (line(last) - line(first) + 1 - begun - unended >= MIN_RUN) | (words >= RUN_WORDS)
+
+    kept = F.filter(_let(F.array_sort(found), runs), long)
+    return F.flatten(F.transform(kept, lambda run: F.sequence(run["first"], run["last"])))
+
+
 def _row_key(docs: DataFrame) -> Column:
     """Place of a row in the corpus: by ``doc_id``, null first, then by text."""
     return F.struct(
@@ -53,7 +118,7 @@ def _row_key(docs: DataFrame) -> Column:
 
 
 def _fingerprints(hashes: Column) -> Column:
-    """Selected pairs of lines: ``gram``, ``line`` and the hashes of the lines around them.
+    """Selected pairs of pieces: ``gram``, ``line`` and the hashes of the pieces around them.
 
     Of each window the least gram is taken, and the last of equals.
     """
@@ -81,8 +146,8 @@ def _fingerprints(hashes: Column) -> Column:
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
-    """Lines to delete: ``key`` (see ``_row_key``) and ``lines``, positions from 0."""
-    hashes = F.transform(text_lines(F.col("text")), lambda line: F.xxhash64(F.btrim(line, F.lit(" \t\r\n"))))
+    """Repeated pieces: ``key`` (see ``_row_key``) and ``lines``, their positions from 0."""
+    hashes = F.transform(text_pieces(F.col("text")), lambda p: F.xxhash64(F.btrim(p["text"], F.lit(" \t\r\n"))))
     lined = docs.select(_row_key(docs).alias("key"), hashes.alias("hashes"))
     marks = saved(lined.select("key", F.inline(_fingerprints(F.col("hashes")))), "line-fingerprints")
     shared = marks.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1")
@@ -109,7 +174,8 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with later repeats of runs of lines deleted from ``text``.
 
     ``docs`` needs ``doc_id`` (integer) and ``text``; all its columns are kept, and
-    ``n_removed``, the number of deleted lines, is added or replaced.  "Later" goes by
+    ``n_removed``, the number of lines that were deleted or cut, is added or replaced.  A run
+    goes if it has three whole lines, or is what is found of 50 equal words.  "Later" goes by
     ``doc_id`` and, within a text, by position.  Lines are compared without the white
     space around them.  A null text stays null, and a text that consists of repeats
     becomes empty.  Rows that are equal in ``doc_id`` and text are one document: they
@@ -119,17 +185,20 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
         F.col("key").alias("_run_key"), F.col("lines").alias("_run_lines")
     )
 
-    def without_runs(lines: Column) -> Column:
-        rest = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_run_lines"))
-        return F.array_join(F.transform(rest, lambda i: F.get(lines, i)), "")
+    def without_runs(pieces: Column) -> Column:
+        def rest(gone: Column) -> Column:
+            left = F.array_except(F.sequence(F.lit(0), F.size(pieces) - 1), gone)
+            return F.struct(
+                F.array_join(F.transform(left, lambda i: F.get(pieces, i)["text"]), "").alias("text"),
+                F.size(F.array_distinct(F.transform(gone, lambda i: F.get(pieces, i)["line"]))).alias("n_removed"),
+            )
 
-    text = F.when(F.col("_run_lines").isNull(), F.col("text")).otherwise(
-        _let(text_lines(F.col("text")), without_runs)
-    )
-    columns = [text.alias(c) if c == "text" else docs[c] for c in docs.columns if c != "n_removed"]
-    return docs.join(runs, _row_key(docs) == F.col("_run_key"), "left").select(
-        *columns, F.coalesce(F.size("_run_lines"), F.lit(0)).alias("n_removed")
-    )
+        return _let(_long_runs(pieces, F.col("_run_lines")), rest)
+
+    cut = F.when(F.col("_run_lines").isNotNull(), _let(text_pieces(F.col("text")), without_runs))
+    joined = docs.drop("n_removed").join(runs, _row_key(docs) == F.col("_run_key"), "left").withColumn("_cut", cut)
+    columns = [F.coalesce("_cut.text", "text").alias(c) if c == "text" else F.col(c) for c in docs.columns if c != "n_removed"]
+    return joined.select(*columns, F.coalesce("_cut.n_removed", F.lit(0)).alias("n_removed"))
 
 
 def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
