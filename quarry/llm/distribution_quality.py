@@ -9,9 +9,8 @@ not judged by it.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.joins import hinted
@@ -29,13 +28,8 @@ MOST_REPEATED_PERCENT = 20
 # Character classes, removed one after the other; the rest is the last class.
 CLASSES = (r"\p{Ll}+", SPACE, r"\p{Lu}+", r"[.,;:'\"!?()-]+", r"\p{N}+", r"\p{L}+")
 
-# The most common words of each language.
-COMMON_WORDS = {
-    "de": "der die und in den von zu das mit sich des auf für ist im dem nicht ein".split(),
-    "en": "the of and to a in is that it for was on are as with be by this".split(),
-    "es": "de la que el en y a los del se las por un para con no una su".split(),
-    "fr": "de la le et les des en un du une que est pour qui dans par sur au".split(),
-}
+# So many of the most common words of each language are told apart.
+COMMON_WORDS = 20
 
 # A text is judged from this many characters or words on, and fails above the distance.
 LEAST_CHARACTERS = 200
@@ -96,8 +90,23 @@ def _distance(left: Column, right: Column) -> Column:
     return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda s, x: s + x) / 2, F.lit(0.0)))
 
 
+def common_words(docs: DataFrame) -> DataFrame:
+    """The most common words of each language in ``docs``: ``of_lang`` and ``listed``."""
+    words = docs.where("lang is not null").select("lang", F.explode(F.split("text", SPACE)).alias("word")).where("word <> ''")
+    counts = words.groupBy("lang", "word").count()
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    most = counts.withColumn("place", place).where(F.col("place") <= COMMON_WORDS)
+    return most.groupBy(F.col("lang").alias("of_lang")).agg(F.sort_array(F.collect_list("word")).alias("listed"))
+
+
 def text_measures(docs: DataFrame) -> DataFrame:
-    """Counts and histograms of every row of ``docs`` (``doc_id``, ``lang``, ``text``)."""
+    """Counts and histograms of every row of ``docs`` (``doc_id``, ``lang``, ``text``).
+
+    ``common`` has the histogram of common words by language: that of the text, or all
+    languages for a text without one.
+    """
+    listed = saved(common_words(docs), "common-words")
+    every = listed.agg(F.map_from_entries(F.collect_list(F.struct("of_lang", "listed"))).alias("lists"))
     text = F.coalesce("text", F.lit(""))
     rows = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), "lang", text.alias("text"),
@@ -110,17 +119,14 @@ def text_measures(docs: DataFrame) -> DataFrame:
     lengths = [F.length("text"), *(F.length(f"rest{n}") for n in range(len(CLASSES)))]
     classes = F.array(*(a - b for a, b in zip(lengths, lengths[1:])), lengths[-1])
 
-    def common(words: list[str]) -> Column:
-        listed = F.array(*map(F.lit, words))
+    def common(listed: Column) -> Column:
         known = F.filter("words", lambda w: F.array_contains(listed, w))
         counts = _let(known, lambda k: F.transform(listed, lambda c: F.size(F.filter(k, lambda w: w == c))))
         return _let(counts, lambda c: F.concat(c, F.array(F.size("words") - F.aggregate(c, F.lit(0), lambda s, x: s + x))))
 
-    by_language = reduce(
-        lambda other, item: F.when(F.col("lang") == item[0], common(item[1])).otherwise(other),
-        COMMON_WORDS.items(),
-        F.lit(None).cast("array<int>"),
-    )
+    rows = rows.crossJoin(F.broadcast(every))
+    own = F.map_filter("lists", lambda lang, words: F.col("lang").isNull() | (lang == F.col("lang")))
+    by_language = F.transform_values(own, lambda lang, words: common(words))
     return rows.select(
         "doc_id",
         "lang",
@@ -147,8 +153,9 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     words, or over 20 % repeated), ``class_distance``, ``word_distance`` and ``kept``.
 
     The references are the summed histograms of all texts of a language that pass the
-    counts.  Texts without ``lang`` are a language of their own.  A language without a
-    list of common words, or a short text, is not judged by them.  A null text counts
+    counts.  The common words of a language are those of its texts.  Texts without ``lang``
+    have usual characters of their own, and their words are compared with the nearest
+    language.  A short text is not judged by them.  A null text counts
     as empty.  Each row is judged alone, so nulls and repeats in ``doc_id`` are fine.
     """
     measured = text_measures(docs)
@@ -156,17 +163,28 @@ def judge_quality(docs: DataFrame) -> DataFrame:
         100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")
     )
     measured = saved(measured.withColumn("base_failed", failed), "text-measures")
-    words = 1 + max(map(len, COMMON_WORDS.values()))
-    references = measured.where(~F.col("base_failed")).groupBy(F.col("lang").alias("of_lang")).agg(
+    measured_own = measured.withColumn("own", F.when(F.col("lang").isNotNull(), F.map_values("common")[0]))
+    references = measured_own.where(~F.col("base_failed")).groupBy(F.col("lang").alias("of_lang")).agg(
         _reference("classes", len(CLASSES) + 1).alias("usual_classes"),
-        _reference("common", words).alias("usual_common"),
+        _reference("own", COMMON_WORDS + 1).alias("usual_common"),
     )
-    compared = measured.join(
-        hinted(saved(references, "language-references"), 10_000), F.col("lang").eqNullSafe(F.col("of_lang")), "left"
+    references = saved(references, "language-references")
+    usual = references.where("of_lang is not null").agg(
+        F.map_from_entries(F.collect_list(F.struct("of_lang", "usual_common"))).alias("usual_words")
     )
+    compared = measured.join(
+        hinted(references, 10_000), F.col("lang").eqNullSafe(F.col("of_lang")), "left"
+    ).crossJoin(F.broadcast(usual))
     characters = F.aggregate("classes", F.lit(0), lambda s, x: s + x)
     class_distance = F.when(characters >= LEAST_CHARACTERS, _distance(F.col("classes"), F.col("usual_classes")))
-    word_distance = F.when(F.col("n_words") >= LEAST_COMMON_WORDS, _distance(F.col("common"), F.col("usual_common")))
+    # A language with fewer words than places has a shorter histogram; the rest is empty.
+    nearest = F.array_min(
+        F.transform(
+            F.filter(F.map_entries("common"), lambda e: F.col("usual_words")[e["key"]].isNotNull()),
+            lambda e: _distance(e["value"], F.slice(F.col("usual_words")[e["key"]], F.lit(1), F.size(e["value"]))),
+        )
+    )
+    word_distance = F.when(F.col("n_words") >= LEAST_COMMON_WORDS, nearest)
     far = (F.coalesce("class_distance", F.lit(0.0)) > CLASS_DISTANCE) | (
         F.coalesce("word_distance", F.lit(0.0)) > WORD_DISTANCE
     )

@@ -77,6 +77,19 @@ def test_quality_counts_match_python(spark):
         assert not (found[i].kept and found[i].base_failed)
 
 
+def test_words_are_judged_in_every_language_and_without_one(spark):
+    # Made up: an invented language with its own common words, and texts that have none of them.
+    rng = random.Random(6)
+
+    def text(common):
+        return " ".join(rng.choice(common) if i % 2 else "".join(rng.choices("abcdefgh", k=5)) for i in range(200))
+
+    usual, other = [f"{a}{b}" for a in "klmn" for b in "aeiou"], ["".join(rng.choices("abcdefgh", k=5)) for _ in range(900)]
+    rows = [(i, "xx", text(usual)) for i in range(40)] + [(50, "xx", text(other)), (51, None, text(other)), (52, None, text(usual))]
+    found = distribution_quality.judge_quality(spark.createDataFrame(rows, "doc_id long, lang string, text string")).collect()
+    assert {r.doc_id for r in found if not r.kept} == {50, 51}
+
+
 def test_url_rules_and_model(spark):
     urls = [
         "http://a.example.NET/en/1", "http://example.net/de/", "https://x.example.com/de/1?q=/en/", "http://example.org/fr/",
