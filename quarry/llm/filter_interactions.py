@@ -29,7 +29,7 @@ from quarry.llm.storage import saved
 from quarry.sources.tables import read_table
 
 # Entries after which a task closes a shard; it ends with a whole document.
-SHARD_ENTRIES = 4_000_000
+SHARD_ENTRIES = 1_000_000
 
 # Words of one task have numbers from one range of this size.
 TASK_IDS = 1 << 40
