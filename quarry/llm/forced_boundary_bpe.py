@@ -29,7 +29,7 @@ from quarry.sources.tables import read_table
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 # Words and fragments that a Python worker remembers, and the longest that it does.
-CACHED = 1 << 19
+CACHED = 1 << 17
 CACHED_LENGTH = 64
 
 # Documents in a batch that goes back to Spark.
