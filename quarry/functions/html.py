@@ -10,7 +10,7 @@ Everything runs inside the JVM: no Python per row.
 
 from __future__ import annotations
 
-from html.entities import name2codepoint
+from html.entities import html5
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,19 +39,22 @@ def anchor_hrefs(html: Column) -> Column:
 
 def decode_entities(text: Column) -> Column:
     """Text with numeric and named character references decoded, each once."""
-    names = F.map_from_arrays(F.lit(list(name2codepoint)), F.lit(list(name2codepoint.values())))
+    names = {name[:-1]: char for name, char in html5.items() if name.endswith(";")}
+
+    def named(name: Column) -> Column:
+        table = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
+        return F.when(name == "amp", "&").otherwise(F.try_element_at(table, name))
 
     def decoded(part: Column) -> Column:
         decimal, hexadecimal, name = (F.regexp_extract(part, _REFERENCE, group) for group in (1, 2, 3))
         code = (
             F.when(decimal != "", decimal.cast("int"))
             .when(hexadecimal != "", F.conv(hexadecimal, 16, 10).cast("int"))
-            .when(name != "", F.try_element_at(names, name))
         )
         # Surrogates and numbers above the last code point are no characters.
         valid = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
-        char = F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
-        return F.when(valid, F.concat(char, F.regexp_replace(part, _REFERENCE, ""))).otherwise(part)
+        char = F.when(valid, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")).when(name != "", named(name))
+        return F.coalesce(F.concat(char, F.regexp_replace(part, _REFERENCE, "")), part)
 
     parts = F.transform(F.split(text, "(?=&)", -1), decoded)
     return F.when(F.contains(text, F.lit("&")), F.array_join(parts, "")).otherwise(text)

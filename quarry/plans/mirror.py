@@ -404,7 +404,7 @@ def apply_size_plan(plan: DataFrame, attempts: DataFrame, dest_root: str, parall
             "path",
             F.lit("failed").alias("status"),
             F.lit(None).cast("bigint").alias("n_bytes"),
-            F.coalesce("last_error", F.lit("no download attempt")).alias("error"),
+            F.coalesce("last_error", F.lit("not attempted")).alias("error"),
         )
     )
     return done.unionByName(failed)
@@ -454,7 +454,7 @@ def mirror_by_fingerprint_from(
         "object_key",
         F.col("_st.s").alias("status"),
         F.col("_st.r").alias("reason"),
-        F.when(F.col("_st.s") == "failed", F.coalesce("download_error", F.lit("no download attempt"))).alias("error"),
+        F.when(F.col("_st.s") == "failed", F.coalesce("download_error", F.lit("not attempted"))).alias("error"),
     )
     stale = stale_owned_objects_from(pages, objects, owner).select(
         "page_url",
@@ -540,7 +540,7 @@ def mirror_until_stable_from(
             break
         moved = fetched.select("path", "size")
         manifest = cut_lineage(manifest.join(moved.select("path"), "path", "left_anti").unionByName(moved))
-    schema = "round int, n_planned long, n_downloaded long, n_moved long, n_failed long, stable boolean"
+    schema = "round int, planned long, downloaded long, moved long, failed long, stable boolean"
     return spark.createDataFrame(rows, schema)
 
 

@@ -10,7 +10,9 @@ series or file holding a third of all lines does not overload one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import (
@@ -28,12 +30,13 @@ from quarry.sources.tables import read_table
 CLEAN_COLUMNS = ["series_id", "year", "period", "value", "footnote_codes", "file_name", "line_no"]
 
 
-def clean_series(obs: DataFrame, keep_raw: bool = False) -> DataFrame:
+def clean_series(obs: DataFrame, keep_raw: bool = False, keep: Sequence[str] = ("file_name",)) -> DataFrame:
     """Trim the text fields and type year (int) and value (double).
 
     ``value_exact`` carries the same number as an exact decimal so that sums
     are independent of evaluation order.  With ``keep_raw`` the untrimmed
-    ``raw_year`` / ``raw_value`` / ``raw_period`` texts are kept as well.
+    ``raw_year`` / ``raw_value`` / ``raw_period`` texts are kept as well.  ``keep`` names
+    the columns that say which file a line is from.
     """
     cols = [
         trim_spaces("series_id").alias("series_id"),
@@ -41,7 +44,7 @@ def clean_series(obs: DataFrame, keep_raw: bool = False) -> DataFrame:
         trim_spaces("period").alias("period"),
         decimal_to_double("value").alias("value"),
         trim_spaces("footnote_codes").alias("footnote_codes"),
-        F.col("file_name"),
+        *keep,
         F.col("line_no"),
         decimal_to_exact("value").alias("value_exact"),
     ]
@@ -130,9 +133,8 @@ def series_year_totals_from(obs: DataFrame) -> DataFrame:
     return year_totals(clean_series(obs))
 
 
-def best_year_from(obs: DataFrame) -> DataFrame:
-    """Per series the year with the largest total; earliest year on ties."""
-    totals = year_totals(clean_series(obs))
+def best_year_of(totals: DataFrame) -> DataFrame:
+    """Per series the year with the largest ``total_value``; earliest year on ties."""
     best = best_per_group(
         totals,
         ["series_id"],
@@ -142,6 +144,10 @@ def best_year_from(obs: DataFrame) -> DataFrame:
     return best.select("series_id", "year", F.col("total_value").alias("value"))
 
 
+def best_year_from(obs: DataFrame) -> DataFrame:
+    return best_year_of(year_totals(clean_series(obs)))
+
+
 def series_range_stats_from(obs: DataFrame, lo: int = 2013, hi: int = 2018) -> DataFrame:
     """Per series: count, mean and sample deviation of values in lo..hi."""
     clean = clean_series(obs).where(F.col("year").between(lo, hi))
@@ -212,6 +218,27 @@ def series_latest_revision_from(obs: DataFrame) -> DataFrame:
     return best.select(*keys, "value", "footnote_codes", "line_no")
 
 
+def series_yearly_change_from(obs: DataFrame) -> DataFrame:
+    """Change of every revised figure against the same period of the year before.
+
+    The frame holds the years exactly one below, so a missing year gives null and no older one
+    stands in for it.
+    """
+    year_before = Window.partitionBy("file_name", "series_id", "period").orderBy("year").rangeBetween(-1, -1)
+    rows = series_latest_revision_from(obs).withColumn("previous_value", F.first("value").over(year_before))
+    change = F.col("value") - F.col("previous_value")
+    return rows.select(
+        "file_name",
+        "series_id",
+        "year",
+        "period",
+        "value",
+        "previous_value",
+        change.alias("change"),
+        F.when(F.col("previous_value") != 0, 100 * change / F.col("previous_value")).alias("pct_change"),
+    )
+
+
 def merge_revisions(current: DataFrame, updates: DataFrame) -> DataFrame:
     """Merge revised lines into a current series table.
 
@@ -275,16 +302,16 @@ def series_with_population_from(
     return joined.select("series_id", "year", "period", "value", "population")
 
 
+def population_figures(feed: DataFrame, url: str = NATIONAL_URL) -> DataFrame:
+    """One figure per year of the snapshot: ``id_year`` and ``population``, the last record if a year repeats."""
+    years = population_by_year(feed, url).where(F.col("id_year").isNotNull())
+    return best_per_group(years, ["id_year"], [F.col("pos")], ["population"], pick="max")
+
+
 def series_per_capita_from(obs: DataFrame, feed: DataFrame, url: str = NATIONAL_URL) -> DataFrame:
     """Yearly totals divided by that year's national population."""
     totals = year_totals(clean_series(obs)).where(F.col("year").isNotNull())
-    pop = best_per_group(
-        population_by_year(feed, url).where(F.col("id_year").isNotNull()),
-        ["id_year"],
-        [F.col("pos")],
-        ["population"],
-        pick="max",
-    )
+    pop = population_figures(feed, url)
     joined = totals.join(size_checked(pop), totals["year"] == pop["id_year"], "inner")
     per_capita = F.when(F.col("population") != 0, F.col("total_value") / F.col("population"))
     return joined.select("series_id", "year", "total_value", "population", per_capita.alias("per_capita"))
@@ -337,6 +364,10 @@ def series_latest_revision(spark: SparkSession, base_dir: str) -> DataFrame:
     return series_latest_revision_from(_obs(spark, base_dir))
 
 
+def series_yearly_change(spark: SparkSession, base_dir: str) -> DataFrame:
+    return series_yearly_change_from(_obs(spark, base_dir))
+
+
 def series_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     return series_coverage_from(_obs(spark, base_dir))
 

@@ -4,8 +4,8 @@ Each ``<job>.sql`` file is an independent statement of a job's result over
 the raw tables registered as views under their own names.  The tests compare
 the Spark jobs with these statements.  Placeholders stand for shared parts:
 ``{clean_series}`` opens a ``WITH clean AS (...)`` over ``_clean_series.sql``,
-``{clean_series_body}`` is that SELECT alone and ``{population}`` opens the
-CTEs of ``_population.sql``.
+``{clean_series_body}`` is that SELECT alone, and ``{population}``, ``{events}`` and others open
+the CTEs of the file of that name.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ def load(name: str) -> str:
         text = text.replace("{clean_series_body}", _part("clean_series"))
     if "{clean_series}" in text:
         text = text.replace("{clean_series}", "WITH clean AS (\n" + _part("clean_series") + "\n)")
-    for part in ("population", "products", "events"):
+    for part in ("population", "products", "events", "raw_files"):
         if "{" + part + "}" in text:
             text = text.replace("{" + part + "}", _part(part))
     return text

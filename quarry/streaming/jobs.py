@@ -10,8 +10,8 @@ Each job has three parts:
 * ``<job>(spark, base_dir)`` streams the raw table from ``base_dir`` in a
   fresh folder under ``spark.checkpoint.dir`` and returns the result.
 
-Per-batch work is bounded by the batch: stateful results are kept as
-per-batch partial aggregates (a change log) and merged when read.
+Stateful results are kept as partial aggregates in a ``KeyedLog``.  Its size and the
+time to read it follow the number of keys, however often an event is delivered again.
 """
 
 from __future__ import annotations
@@ -22,11 +22,12 @@ from pyspark.sql import types as T
 
 from quarry.functions.api_records import data_records
 from quarry.functions.events import events_of, record_bodies, sequencer_order, utc_hour
-from quarry.operators.ranking import best_per_group, largest_first, smallest_first
 from quarry.plans.population import unnest_records
-from quarry.plans.series import clean_series, exact_and_rest, total_of
+from quarry.plans.series import best_year_of, clean_series, exact_and_rest, total_of
 from quarry.session import work_dir
-from quarry.streaming.runner import read_or_empty, run_append, run_change_log, table_stream
+from quarry.sources.tables import read_table
+from quarry.streaming.keyed_log import KeyedLog
+from quarry.streaming.runner import read_or_empty, run_append, run_keyed_log, table_stream
 
 DELIVERY_COLUMNS = ["message_id", "receive_count", "received_at"]
 
@@ -67,17 +68,6 @@ def object_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # -- message de-duplication ------------------------------------------------------
 
-_DEDUPE_LOG = T.StructType(
-    [
-        T.StructField("message_id", T.StringType()),
-        T.StructField("first", T.StructType([T.StructField("received_at", T.TimestampType()), T.StructField("n", T.IntegerType())])),
-        T.StructField("n_deliveries", T.LongType()),
-        T.StructField("max_receive_count", T.IntegerType()),
-        T.StructField("batch_id", T.LongType()),
-    ]
-)
-
-
 def _dedupe_partials(batch: DataFrame) -> DataFrame:
     return batch.groupBy("message_id").agg(
         F.min(F.struct("received_at", F.size("records").alias("n"))).alias("first"),
@@ -86,18 +76,23 @@ def _dedupe_partials(batch: DataFrame) -> DataFrame:
     )
 
 
+def _dedupe_log(spark: SparkSession, out_dir: str) -> KeyedLog:
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("message_id").agg(
+            F.min("first").alias("first"),
+            F.sum("n_deliveries").alias("n_deliveries"),
+            F.max("max_receive_count").alias("max_receive_count"),
+        )
+
+    return KeyedLog(spark, out_dir, merge)
+
+
 def run_dedupe_queue_messages(spark, messages: DataFrame, out_dir: str, checkpoint_dir: str, **kw) -> None:
-    run_change_log(messages, out_dir, checkpoint_dir, _dedupe_partials, **kw)
+    run_keyed_log(messages, _dedupe_log(spark, out_dir), checkpoint_dir, _dedupe_partials, **kw)
 
 
 def read_dedupe_queue_messages(spark: SparkSession, out_dir: str) -> DataFrame:
-    log = read_or_empty(spark, out_dir, _DEDUPE_LOG)
-    merged = log.groupBy("message_id").agg(
-        F.min("first").alias("first"),
-        F.sum("n_deliveries").alias("n_deliveries"),
-        F.max("max_receive_count").alias("max_receive_count"),
-    )
-    return merged.select(
+    return _dedupe_log(spark, out_dir).read().select(
         "message_id",
         F.col("first.received_at").alias("first_received_at"),
         F.col("n_deliveries").cast("bigint").alias("n_deliveries"),
@@ -115,60 +110,84 @@ def dedupe_queue_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 # -- distinct events: object state and hourly arrivals ---------------------------
 
 
-def distinct_event_stream(messages: DataFrame) -> DataFrame:
-    """Events counted once per (object_key, sequencer), deduplicated in state."""
-    return events_of(messages, DELIVERY_COLUMNS).dropDuplicates(["object_key", "sequencer"])
+def _distinct_events(rows: DataFrame) -> DataFrame:
+    """One row per (object_key, sequencer), with the latest time that any delivery gives."""
+    return rows.groupBy("object_key", "sequencer").agg(F.max("event").alias("event"))
 
 
-def _state_partials(batch: DataFrame) -> DataFrame:
-    latest = F.max(
-        F.struct("event_time", sequencer_order(F.col("sequencer")).alias("seq_key"), "size", "etag", "sequencer")
-    )
-    return batch.groupBy("object_key").agg(latest.alias("s"), F.count("*").alias("n_events"))
+def _event_partials(batch: DataFrame) -> DataFrame:
+    event = F.struct("event_time", "size", "etag").alias("event")
+    return _distinct_events(events_of(batch, DELIVERY_COLUMNS).select("object_key", "sequencer", event))
 
 
-def run_object_state_from_events(spark, messages: DataFrame, out_dir: str, checkpoint_dir: str, **kw) -> None:
-    run_change_log(distinct_event_stream(messages), out_dir, checkpoint_dir, _state_partials, **kw)
+def run_distinct_events(spark, messages: DataFrame, out_dir: str, checkpoint_dir: str, **kw) -> None:
+    """Keep every distinct event of the queue once.
 
+    Both reports below read this log.  A delivery that repeats an event leaves nothing behind after the next
+    merge, and a late one counts however late it is, as no watermark drops it.
+    """
+    run_keyed_log(messages, KeyedLog(spark, out_dir, _distinct_events), checkpoint_dir, _event_partials, **kw)
 
-def read_object_state_from_events(spark: SparkSession, out_dir: str) -> DataFrame:
-    log = spark.read.parquet(out_dir)
-    merged = log.groupBy("object_key").agg(F.max("s").alias("s"), F.sum("n_events").alias("n_events"))
-    return merged.select(
-        "object_key", "s.size", "s.etag", "s.event_time", "s.sequencer", F.col("n_events").cast("bigint").alias("n_events")
-    )
+
+def read_distinct_events(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``object_key``, ``sequencer``, ``event_time``, ``size`` and ``etag`` of every distinct event."""
+    return KeyedLog(spark, out_dir, _distinct_events).read().select("object_key", "sequencer", "event.*")
+
+
+def object_state_from(events: DataFrame) -> DataFrame:
+    """The latest of the distinct ``events`` of each object, and how many there are."""
+    order = sequencer_order(F.col("sequencer")).alias("order")
+    latest = F.max(F.struct("event_time", order, "size", "etag", "sequencer"))
+    state = events.groupBy("object_key").agg(latest.alias("s"), F.count("*").alias("n_events"))
+    return state.select("object_key", "s.size", "s.etag", "s.event_time", "s.sequencer", "n_events")
 
 
 def object_state_from_events(spark: SparkSession, base_dir: str) -> DataFrame:
     out, chk = _paths(spark, "object-state")
-    run_object_state_from_events(spark, table_stream(spark, base_dir, "queue_messages"), out, chk)
-    return read_object_state_from_events(spark, out)
+    run_distinct_events(spark, table_stream(spark, base_dir, "queue_messages"), out, chk)
+    return object_state_from(read_distinct_events(spark, out))
 
 
-def _hour_partials(batch: DataFrame) -> DataFrame:
-    hour = utc_hour(F.col("event_time"))
-    return (
-        batch.where(F.col("event_time").isNotNull())
-        .groupBy(hour.alias("window_start"), "object_key")
-        .agg(F.count("*").alias("n"))
+def reconcile_objects_from(objects: DataFrame, state: DataFrame) -> DataFrame:
+    """Objects of a store's listing beside the state that their creation events give.
+
+    ``no_event`` was stored but never announced, ``no_object`` was announced but is not there.
+    """
+    events = state.where(F.col("object_key").isNotNull()).select(
+        "object_key", F.lit(True).alias("announced"), F.col("size").alias("event_size"), "event_time"
+    )
+    listing = objects.select("object_key", F.lit(True).alias("stored"), F.col("size").alias("object_size"))
+    verdict = (
+        F.when(F.col("announced").isNull(), "no_event")
+        .when(F.col("stored").isNull(), "no_object")
+        .when(F.col("object_size") == F.col("event_size"), "same_size")
+        .otherwise("size_differs")
     )
+    both = listing.join(events, "object_key", "full")
+    return both.select("object_key", "object_size", "event_size", "event_time", verdict.alias("state"))
 
 
-def run_arrivals_per_hour(spark, messages: DataFrame, out_dir: str, checkpoint_dir: str, **kw) -> None:
-    run_change_log(distinct_event_stream(messages), out_dir, checkpoint_dir, _hour_partials, **kw)
+def reconcile_objects_with_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    state = object_state_from_events(spark, base_dir)
+    return reconcile_objects_from(read_table(spark, base_dir, "mirror_objects"), state)
 
 
-def read_arrivals_per_hour(spark: SparkSession, out_dir: str) -> DataFrame:
-    log = spark.read.parquet(out_dir)
-    return log.groupBy("window_start").agg(
-        F.sum("n").cast("bigint").alias("n_events"), F.count_distinct("object_key").alias("n_keys")
+def arrivals_per_hour_from(events: DataFrame) -> DataFrame:
+    """Distinct events and objects of each UTC hour of event time."""
+    hours = events.where(F.col("event_time").isNotNull()).groupBy(
+        utc_hour(F.col("event_time")).alias("window_start"), "object_key"
+    )
+    return (
+        hours.agg(F.count("*").alias("n"))
+        .groupBy("window_start")
+        .agg(F.sum("n").alias("n_events"), F.count("object_key").alias("n_keys"))
     )
 
 
 def arrivals_per_hour(spark: SparkSession, base_dir: str) -> DataFrame:
     out, chk = _paths(spark, "arrivals-per-hour")
-    run_arrivals_per_hour(spark, table_stream(spark, base_dir, "queue_messages"), out, chk)
-    return read_arrivals_per_hour(spark, out)
+    run_distinct_events(spark, table_stream(spark, base_dir, "queue_messages"), out, chk)
+    return arrivals_per_hour_from(read_distinct_events(spark, out))
 
 
 # -- population snapshots ----------------------------------------------------------
@@ -183,15 +202,17 @@ def _snapshot_partials(batch: DataFrame) -> DataFrame:
     return usable.groupBy("url").agg(F.max(F.struct("fetched_at", "fetch_id", "data")).alias("snap"))
 
 
+def _snapshot_log(spark: SparkSession, out_dir: str) -> KeyedLog:
+    return KeyedLog(spark, out_dir, lambda rows: rows.groupBy("url").agg(F.max("snap").alias("snap")))
+
+
 def run_stream_population_snapshots(spark, feed: DataFrame, out_dir: str, checkpoint_dir: str, **kw) -> None:
-    run_change_log(feed, out_dir, checkpoint_dir, _snapshot_partials, **kw)
+    run_keyed_log(feed, _snapshot_log(spark, out_dir), checkpoint_dir, _snapshot_partials, **kw)
 
 
 def read_stream_population_snapshots(spark: SparkSession, out_dir: str) -> DataFrame:
     """Per URL the records of the latest usable fetch seen so far."""
-    log = spark.read.parquet(out_dir)
-    current = log.groupBy("url").agg(F.max("snap").alias("snap"))
-    fetches = current.select("url", F.col("snap.fetch_id").alias("fetch_id"), F.col("snap.data").alias("data"))
+    fetches = _snapshot_log(spark, out_dir).read().select("url", F.col("snap.fetch_id").alias("fetch_id"), F.col("snap.data").alias("data"))
     return unnest_records(fetches, ["url", "fetch_id"])
 
 
@@ -210,15 +231,13 @@ def _year_partials(batch: DataFrame) -> DataFrame:
     return clean.groupBy("series_id", "year").agg(exact.alias("partial"), rest.alias("partial_rest"))
 
 
-def best_year_from_partials(log: DataFrame) -> DataFrame:
-    totals = log.groupBy("series_id", "year").agg(total_of(F.sum("partial"), F.sum("partial_rest")).alias("total_value"))
-    best = best_per_group(
-        totals,
-        ["series_id"],
-        [*largest_first(F.col("total_value")), *smallest_first(F.col("year"))],
-        ["year", "total_value"],
-    )
-    return best.select("series_id", "year", F.col("total_value").alias("value"))
+def _year_log(spark: SparkSession, out_dir: str) -> KeyedLog:
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("series_id", "year").agg(
+            F.sum("partial").alias("partial"), F.sum("partial_rest").alias("partial_rest")
+        )
+
+    return KeyedLog(spark, out_dir, merge)
 
 
 def run_streaming_best_year(
@@ -226,15 +245,16 @@ def run_streaming_best_year(
 ) -> None:
     """Stream series lines; after each batch rewrite the best-year result table."""
 
-    def publish(batch_id: int) -> None:
+    def publish() -> None:
         if result_dir:
-            best_year_from_partials(spark.read.parquet(out_dir)).write.mode("overwrite").parquet(result_dir)
+            read_streaming_best_year(spark, out_dir).write.mode("overwrite").parquet(result_dir)
 
-    run_change_log(lines, out_dir, checkpoint_dir, _year_partials, after_batch=publish, **kw)
+    run_keyed_log(lines, _year_log(spark, out_dir), checkpoint_dir, _year_partials, after_batch=publish, **kw)
 
 
 def read_streaming_best_year(spark: SparkSession, out_dir: str) -> DataFrame:
-    return best_year_from_partials(spark.read.parquet(out_dir))
+    totals = _year_log(spark, out_dir).read().withColumn("total_value", total_of(F.col("partial"), F.col("partial_rest")))
+    return best_year_of(totals)
 
 
 def streaming_best_year(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -268,7 +288,8 @@ def run_refresh_reports_on_arrival(
 
     The three reports (population statistics, best year per series, series
     with population) are written under ``out_dir/reports/batch=<n>/<report>``
-    and a log row per report is appended under ``out_dir/log``.
+    and a log row per report is appended under ``out_dir/log``.  Events that were
+    delivered before, in this batch's sequence or an earlier run, refresh nothing.
     """
     from quarry.plans.population import population_stats
     from quarry.plans.series import best_year, series_with_population
@@ -278,10 +299,14 @@ def run_refresh_reports_on_arrival(
         "best_year": best_year,
         "series_with_population": series_with_population,
     }
-    events = events_of(messages, DELIVERY_COLUMNS).where(F.col("object_key") == POPULATION_KEY)
+    events = events_of(messages, DELIVERY_COLUMNS).where(F.col("object_key") == POPULATION_KEY).select("sequencer", "event_time")
+    known = KeyedLog(spark, f"{out_dir}/events", lambda rows: rows.groupBy("sequencer").agg(F.max("event_time").alias("event_time")))
+    known.create(spark.createDataFrame([], events.schema))
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        seen = batch.agg(F.count("*").alias("n"), F.max("event_time").alias("t")).first()
+        before = known.read().withColumnRenamed("sequencer", "known")
+        new = known.merge(batch).join(before, F.col("sequencer").eqNullSafe(F.col("known")), "left_anti")
+        seen = new.agg(F.count("*").alias("n"), F.max("event_time").alias("t")).first()
         if not seen["n"]:
             return
         rows = []
@@ -291,6 +316,8 @@ def run_refresh_reports_on_arrival(
             rows.append((batch_id, seen["n"], seen["t"], name, spark.read.parquet(path).count(), path))
         log = spark.createDataFrame(rows, REFRESH_LOG)
         log.write.mode("overwrite").parquet(f"{out_dir}/log/batch={batch_id}")
+        # Last, so that a batch cut off before this point is repeated whole.
+        known.append(new, batch_id)
 
     writer = events.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(refresh)
     writer.trigger(availableNow=True).start().awaitTermination()
@@ -308,6 +335,7 @@ __all__ = [
     "object_arrivals",
     "dedupe_queue_messages",
     "object_state_from_events",
+    "reconcile_objects_with_events",
     "arrivals_per_hour",
     "stream_population_snapshots",
     "streaming_best_year",

@@ -14,7 +14,10 @@ BODIES = [
     ('{"data":[{"Nation":5,"Year":2013,"ID Year":"2013","Population":"7"}]}', "landed", [NOTHING]),
     ('{"data":[{"Population ":1.5," ID  Year ":2013,"Year":"x"}]}', "landed", [(None, 2013, "x", 1.5)]),
     ('{"data":[{"IDYear":1,"ID Year":2,"Population":3}]}', "landed", [(None, 2, None, 3.0)]),
-    ('{"data":[{"Nation":"a","Nation":"b"},null]}', "landed", [NOTHING, NOTHING]),
+    ('{"data":[{"Nation":"a","Year":"x","Nation":"b"},null]}', "landed", [("b", None, "x", None), NOTHING]),
+    ('{"data":[{"Nation":"a"}]}, "x": {}', "invalid_json", []),
+    ('{"data":[{"Nation":"a"}]}]', "invalid_json", []),
+    ('{"data":[{"Nation":"a"}]},{}', "invalid_json", []),
     ('{"data":[{"Nation":"a"}]} <html>', "invalid_json", []),
     ("{'data':[{'Nation':'a'}]}", "invalid_json", []),
     ('{"data":[{"Nation":"a"}', "invalid_json", []),

@@ -70,4 +70,4 @@ def test_runs_go_on_until_no_file_moves(spark, tables):
     pages, probes, attempts, _ = tables
     local = spark.createDataFrame([], "path string, size long, modified_at timestamp")
     rounds = mirror.mirror_until_stable_from(pages, probes, attempts, local).orderBy("round").collect()
-    assert [(row.n_moved, row.stable) for row in rounds] == [(3, False), (0, True)]
+    assert [(row.moved, row.stable) for row in rounds] == [(3, False), (0, True)]
