@@ -25,6 +25,7 @@ from quarry.operators.ranking import best_per_group
 from quarry.plans.downloads import payload_digests_from
 from quarry.plans.links import PUBLISHER_ROOT, remote_listing_from
 from quarry.session import cut_lineage
+from quarry.sources.landing import land_urls
 from quarry.sources.tables import read_table
 
 LOCAL_ROOT = "/srv/mirror/"
@@ -372,6 +373,27 @@ def winning_payloads(attempts: DataFrame) -> DataFrame:
     return ok.join(winners, ["url", "attempt_id"]).select("url", F.coalesce("content", F.lit(b"").cast("binary")).alias("content"))
 
 
+def _planned_downloads(plan: DataFrame, dest_root: str) -> DataFrame:
+    """The ``download`` rows of a size plan with their ``target`` under ``dest_root``."""
+    below = F.expr(f"substring(path, {len(LOCAL_ROOT) + 1})")
+    todo = plan.where(F.col("action") == "download").select("page_url", "name", "url", "path")
+    return todo.withColumn("target", F.concat(F.lit(dest_root.rstrip("/") + "/"), below))
+
+
+def fetch_size_plan(plan: DataFrame, dest_root: str, parallelism: int | None = None) -> DataFrame:
+    """Fetch every ``download`` row of a size plan from its URL and land it under ``dest_root``.
+
+    Each task streams its files to their places, so no payload passes through Spark.  Returns a row per
+    planned download: ``page_url``, ``name``, ``path``, ``status`` (landed or failed), ``n_bytes``, ``md5_hex`` and ``error``.
+    A failed file leaves its local copy as it was.  Reading the rows again fetches nothing.
+    """
+    todo = _planned_downloads(plan, dest_root)
+    files = todo.select("url", F.col("target").alias("path"))
+    landed = cut_lineage(land_urls(files.repartition(parallelism) if parallelism else files))
+    status = landed.select(F.col("path").alias("target"), "status", "n_bytes", "md5_hex", "error")
+    return todo.join(status, "target").select("page_url", "name", "path", "status", "n_bytes", "md5_hex", "error")
+
+
 def apply_size_plan(plan: DataFrame, attempts: DataFrame, dest_root: str, parallelism: int | None = None) -> DataFrame:
     """Download every ``download`` row of a size plan under ``dest_root``.
 
@@ -383,10 +405,7 @@ def apply_size_plan(plan: DataFrame, attempts: DataFrame, dest_root: str, parall
     from quarry.plans.downloads import download_outcomes_from
     from quarry.sources.files import write_payloads
 
-    todo = plan.where(F.col("action") == "download").select("page_url", "name", "url", "path")
-    todo = todo.withColumn(
-        "target", F.concat(F.lit(dest_root.rstrip("/") + "/"), F.expr(f"substring(path, {len(LOCAL_ROOT) + 1})"))
-    )
+    todo = _planned_downloads(plan, dest_root)
     with_payload = todo.join(winning_payloads(attempts), "url", "inner")
     if parallelism:
         with_payload = with_payload.repartition(parallelism)

@@ -16,6 +16,7 @@ own tooling, never removed by the library.
 from __future__ import annotations
 
 import hashlib
+import http.client
 import os
 import time
 import urllib.error
@@ -78,7 +79,8 @@ def write_payloads(df: DataFrame, path_col: str = "path", content_col: str = "co
     return df.select(path_col, content_col).mapInPandas(run, WRITE_STATUS)
 
 
-def _retryable(status: int | None) -> bool:
+def is_retryable(status: int | None) -> bool:
+    """Whether another attempt may help: there was no answer, or the server was busy or broken."""
     return status is None or status == 429 or status >= 500
 
 
@@ -99,9 +101,9 @@ def fetch_one(url: str, max_tries: int = 5, timeout: float = 120.0, sleep=time.s
             return status, body, i + 1, None
         except urllib.error.HTTPError as exc:
             status, error = exc.code, f"HTTPError: {exc.code} {exc.reason}"
-        except (urllib.error.URLError, OSError) as exc:
+        except (OSError, http.client.HTTPException) as exc:
             status, error = None, f"{type(exc).__name__}: {exc}"
-        if not _retryable(status) or i == max_tries - 1:
+        if not is_retryable(status) or i == max_tries - 1:
             return status, None, i + 1, error
         sleep(min(60, 2**i))
     return status, None, max_tries, error
@@ -129,7 +131,7 @@ def probe_urls(df: DataFrame, url_col: str = "url", timeout: float = 60.0) -> Da
                 return (getattr(resp, "status", None) or 200, h.get("Content-Length"), h.get("Last-Modified"), h.get("ETag"), None)
         except urllib.error.HTTPError as exc:
             return exc.code, None, None, None, None
-        except (urllib.error.URLError, OSError) as exc:
+        except (OSError, ValueError, http.client.HTTPException) as exc:
             return None, None, None, None, f"{type(exc).__name__}: {exc}"
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
