@@ -128,11 +128,15 @@ def _example_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def toxicity_index(labelled: DataFrame) -> BlockMaxIndex:
-    """Index of the examples in ``labelled`` (``doc_id``, ``text``, ``toxic`` 0 or 1)."""
-    sample = sample_per_class(labelled, "toxic", "doc_id", EXAMPLES_PER_LABEL)
-    columns = [F.col("doc_id").cast("long"), F.col("toxic").cast("int"), "weight", "text"]
+    """Index of the examples in ``labelled`` (``doc_id``, ``text``, ``toxic`` 0 or 1).
+
+    It goes to the driver and to every task, so the examples must be few, as from ``labelled_documents``.
+    ``weight``, the number of rows that one stands for, is 1 where there is no such column.
+    """
+    weight = F.col("weight") if "weight" in labelled.columns else F.lit(1.0)
+    columns = [F.col("doc_id").cast("long"), F.col("toxic").cast("int"), weight.alias("weight"), "text"]
     examples = saved(
-        sample.select(*columns).mapInArrow(_example_terms, "doc_id long, toxic int, weight double, terms map<string,int>"),
+        labelled.where("toxic is not null").select(*columns).mapInArrow(_example_terms, "doc_id long, toxic int, weight double, terms map<string,int>"),
         "toxicity-examples",
     )
     sizes = {row["toxic"]: row["count"] for row in examples.groupBy("toxic").count().collect()}
@@ -191,9 +195,15 @@ def score_toxicity(docs: DataFrame, index: BlockMaxIndex, keep_columns: bool = F
 
 
 def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts with a toxicity label, but for the quarter held out by checksum of ``doc_id``."""
-    known = labels.where(F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return docs.select("doc_id", "text").where(~held_out()).join(known, "doc_id")
+    """Texts of about ``EXAMPLES_PER_LABEL`` documents of each toxicity label, and their ``weight``.
+
+    The quarter of the labels held out by checksum of ``doc_id`` is left alone.  The documents are chosen by
+    id, and only the chosen ids go to the texts, which stay where they are.
+    """
+    known = labels.where(F.col("toxic").isNotNull() & ~held_out()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    present = known.join(docs.select("doc_id"), "doc_id", "left_semi")
+    chosen = saved(sample_per_class(present, "toxic", "doc_id", EXAMPLES_PER_LABEL), "toxicity-sample")
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
 def held_out() -> Column:
