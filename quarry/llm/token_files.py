@@ -19,6 +19,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -44,13 +45,17 @@ _LOW = np.uint64(1 << 31)
 _WORD = np.uint64(32)  # not below SCALE_BITS, so a step moves one word at most
 _SCALE = np.uint64(SCALE_BITS)
 
-# Pieces whose ids a task remembers.
-CACHED_PIECES = 1 << 19
+# Pieces, and words within them, whose ids a task remembers.
+CACHED_PIECES = 1 << 18
 
 # White space as the tokenizer sees it; it never joins text across these borders.
 _SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PIECES = re.compile(rf" ?[^{_SPACES}]+|[{_SPACES}]+(?![^{_SPACES}])|[{_SPACES}]+")
 
+# How the tokenizer splits a printable ASCII piece into words, and how it writes a space in them.
+_ASCII_WORDS = re.compile(r"'(?:s|t|re|ve|m|ll|d)| ?[A-Za-z]+| ?[0-9]+| ?[^A-Za-z0-9 ]+| +")
+_SPACE = "\u0120"
+
 
 class Coder:
     """Interleaved coder over a shared frequency table."""
@@ -134,16 +139,26 @@ def _piece_encoder(tokenizer: str) -> Callable[[str], bytes]:
     # The longest of those that start at a place counts, as in the tokenizer.
     borders = re.compile(f"({'|'.join(sorted(added, key=len, reverse=True))})") if added else None
 
+    words = model.model
+
+    @lru_cache(CACHED_PIECES)
+    def word_ids(word: str) -> bytes:
+        return array("I", [token.id for token in words.tokenize(word.replace(" ", _SPACE))]).tobytes()
+
     @lru_cache(CACHED_PIECES)
     def piece_ids(piece: str) -> bytes:
-        return np.array(model.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
+        if piece.isascii() and piece.isprintable():
+            return b"".join(map(word_ids, _ASCII_WORDS.findall(piece)))
+        return array("I", model.encode(piece, add_special_tokens=False).ids).tobytes()
 
     def text_ids(text: str) -> bytes:
-        parts = borders.split(text) if borders else [text]
-        # Every second part is an added token.
-        return b"".join(
-            piece_ids(piece) for i, part in enumerate(parts) for piece in ([part] if i % 2 else _PIECES.findall(part))
-        )
+        ids = []
+        for i, part in enumerate(borders.split(text) if borders else [text]):
+            if i % 2:  # every second part is an added token
+                ids.append(array("I", [model.token_to_id(part)]).tobytes())
+            else:
+                ids += map(piece_ids, _PIECES.findall(part))
+        return b"".join(ids)
 
     return text_ids
 
