@@ -33,11 +33,11 @@ WINDOW = 2
 MIN_RUN = GRAM_LINES + WINDOW - 1
 
 # A repeated passage of this many words is always found.  A piece of a long line has at most
-# CUT_WORDS words, and fewer than that are lost at each end of the passage, so what is left
-# has RUN_WORDS words or more, in at least MIN_RUN pieces.
+# CUT_WORDS words.  So many may be lost at the start of the passage and one fewer at its end, so what
+# is left has RUN_WORDS words or more, in at least MIN_RUN pieces.
 PASSAGE_WORDS = 50
 CUT_WORDS = 12
-RUN_WORDS = PASSAGE_WORDS - 2 * (CUT_WORDS - 1)
+RUN_WORDS = PASSAGE_WORDS - (2 * CUT_WORDS - 1)
 
 # A line ends after a line feed, or after a sentence end and a space.
 LINE_END = r"(?<=\n)|(?<=[.!?] )"

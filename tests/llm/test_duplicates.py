@@ -122,9 +122,9 @@ def test_repeated_runs_of_lines_go_and_the_first_stays(spark):
 def test_repeated_passages_without_sentence_ends_go(spark):
     rng = random.Random(8)
     rows, own = [], {}
-    for n in range(20):
+    for n in range(3000):
         passage = words(rng, 50)
-        for doc_id in (n, 100 + n):
+        for doc_id in (n, 3000 + n):
             before, after = words(rng, rng.randrange(30)), words(rng, rng.randrange(30))
             own[doc_id] = (before, passage, after)
             rows.append((doc_id, " ".join(before + passage + after), "x"))
@@ -132,8 +132,8 @@ def test_repeated_passages_without_sentence_ends_go(spark):
     for doc_id, text, _ in rows:
         before, passage, after = own[doc_id]
         left = found[doc_id].text.split()
-        if doc_id < 100:
+        if doc_id < 3000:
             assert (found[doc_id].text, found[doc_id].n_removed) == (text, 0)
         else:
-            assert len(left) <= len(before) + 22 + len(after) and found[doc_id].n_removed == 1
+            assert len(left) <= len(before) + 23 + len(after) and found[doc_id].n_removed == 1
             assert left[: len(before)] == before and left[len(left) - len(after) :] == after
