@@ -6,8 +6,8 @@ the ids are concatenated.  The short fragments recur far more often than whole w
 long word costs no more than its fragments.
 
 The operator takes a file of the tokenizers library that holds a byte-level byte-pair model with or
-without a word-end suffix.  Normalising and finding words are left to the library's own parts, one
-word at a time.
+without a word-end suffix.  Normalising and finding words are left to the library's own parts, except in Latin
+text, where the file's word pattern gives the same words faster.
 """
 
 from __future__ import annotations
@@ -15,11 +15,13 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -29,7 +31,7 @@ from quarry.sources.tables import read_table
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 # Words and fragments that a Python worker remembers, and the longest that it does.
-CACHED = 1 << 17
+CACHED = 1 << 18
 CACHED_LENGTH = 64
 
 # Documents in a batch that goes back to Spark.
@@ -54,6 +56,39 @@ def fragments(word: str, inside: set[str], at_end: set[str]) -> list[str]:
     return [word[start:end] for start, end in zip([0, *cuts], [*cuts, len(word)])]
 
 
+def _byte_symbols() -> dict[int, str]:
+    """The visible character that stands for each byte in byte-level vocabularies."""
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [byte for byte in range(256) if byte not in visible]
+    return {byte: chr(byte) for byte in visible} | {byte: chr(256 + i) for i, byte in enumerate(others)}
+
+
+def _latin_words(spec: dict) -> Callable[[str], list[str]] | None:
+    """Words of a Latin text, if the file composes, lowers and then finds words by a pattern; else None.
+
+    Latin letters have had the same properties in all versions of Unicode, so the pattern finds here what it
+    finds in the library.
+    """
+    steps = [step["type"] for step in (spec["normalizer"] or {}).get("normalizers", [])]
+    parts = (spec["pre_tokenizer"] or {}).get("pretokenizers", [])
+    if steps != ["NFC", "Replace", "Lowercase"] or [part["type"] for part in parts] != ["Split", "ByteLevel"]:
+        return None
+    split, to_bytes = parts
+    if split["behavior"] != "Removed" or not split["invert"] or to_bytes["use_regex"] or to_bytes["add_prefix_space"]:
+        return None
+    pattern, symbols = regex.compile(split["pattern"]["Regex"]), _byte_symbols()
+
+    def words(text: str) -> list[str]:
+        found = pattern.findall(text.lower())
+        return found if text.isascii() else [w.encode().decode("latin-1").translate(symbols) for w in found]
+
+    return words
+
+
+# Text that lowering and composing leave alone but for its capitals: printable ASCII and Latin letters.
+_LATIN = re.compile(r"[!-~\u00c0-\u012f\u0132-\u017f]*")
+
+
 @lru_cache(1)
 def _text_encoder(tokenizer: str) -> Callable[[str], bytes]:
     """Function from a text to its ids as little-endian 32-bit integers; it stays with a Python worker."""
@@ -71,13 +106,20 @@ def _text_encoder(tokenizer: str) -> Callable[[str], bytes]:
 
     def plain_fragment(fragment: str, last: bool) -> bytes:
         model = last_model if last else inner_model
-        return np.array([token.id for token in model.tokenize(fragment)], "<u4").tobytes()
+        return array("I", [token.id for token in model.tokenize(fragment)]).tobytes()
 
     cached_fragment = lru_cache(CACHED)(plain_fragment)
 
+    latin_words = _latin_words(spec)
+
+    def words_of(text: str) -> list[str]:
+        if latin_words and _LATIN.fullmatch(text):
+            return latin_words(text)
+        return [word for word, _ in splitter.pre_tokenize_str(normalizer.normalize_str(text) if normalizer else text)]
+
     def plain_word(text: str) -> bytes:
         ids = []
-        for word, _ in splitter.pre_tokenize_str(normalizer.normalize_str(text) if normalizer else text):
+        for word in words_of(text):
             parts = fragments(word, inside, at_end)
             for i, part in enumerate(parts, 1):
                 encode = cached_fragment if len(part) <= CACHED_LENGTH else plain_fragment
@@ -93,7 +135,10 @@ def _text_encoder(tokenizer: str) -> Callable[[str], bytes]:
                 ids.append(np.array([added[section]], "<u4").tobytes())
                 continue
             words = section.replace("\n", " ").split(" ")
-            ids += [cached_word(word) if len(word) <= CACHED_LENGTH else plain_word(word) for word in words]
+            if max(map(len, words)) <= CACHED_LENGTH:
+                ids += map(cached_word, words)
+            else:
+                ids += [cached_word(word) if len(word) <= CACHED_LENGTH else plain_word(word) for word in words]
         return b"".join(ids)
 
     return text_ids
