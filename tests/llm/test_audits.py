@@ -180,6 +180,7 @@ def tokenizer_dir() -> str:
 
 # Made up: odd white space, special strings, scripts and long words.
 ODD_TEXTS = [
+    "ÀÉÎ Ÿŀ ĲŒ ſŉ ǅ ª º µ ß ½ ×÷ ŠĪ,ñ",
     None, "", " ", "\n\n", "a", "It's WE'LL they'd 'S '", "x<|endoftext|>y <|startoftext|><|endoftext|>", "<|endoftext",
     "é ́e Ǻ ẛ̣", "Straße ΟΔΟΣ İstanbul ǅ", "日本語テキスト 한국어 ไทย 🤷🏽‍♀️", "tab\there\x0b\x1c\x85 z q",
     "zqxjkvbzzqqxxjj 1234567 ...!!??--__", "a</w>b </w> w>", "ab" * 30_000, "é" * 5_000 + "q" * 5_000, "\x00\x7f�",
