@@ -8,7 +8,7 @@ latest fetch failed has no listing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.html import anchor_hrefs
@@ -205,6 +205,11 @@ def listing_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return listing_changes_from(_pages(spark, base_dir))
 
 
-def count_links(links: DataFrame) -> int:
-    """Number of links found in one harvest run (a single scalar)."""
-    return links.count()
+def write_links(links: DataFrame, path: str) -> int:
+    """Write harvested links as Parquet to a new folder; returns how many there are.
+
+    The number is observed while they are written, so the listings are parsed once.
+    """
+    harvest = Observation("harvest")
+    links.observe(harvest, F.count(F.lit(1)).alias("n_links")).write.parquet(path)
+    return harvest.get["n_links"]

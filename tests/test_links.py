@@ -9,6 +9,7 @@ from urllib.parse import urljoin
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.functions.html import decode_entities
 from quarry.functions.urls import resolve_url
 from quarry.plans import links
 
@@ -109,3 +110,17 @@ def test_crawl_reaches_tree(spark, sf_small):
     assert tree[links.PUBLISHER_ROOT] == 0
     assert all(d >= 1 for u, d in tree.items() if u != links.PUBLISHER_ROOT)
     assert any(u.endswith("/archive/") and d == 3 for u, d in tree.items())
+
+
+def test_writing_links_counts_them(spark, sf_small, scratch_dir):
+    found = links.harvest_links(spark, sf_small)
+    assert links.write_links(found, f"{scratch_dir}/links") == found.count() > 0
+    assert spark.read.parquet(f"{scratch_dir}/links").count() == found.count()
+    assert links.write_links(found.limit(0), f"{scratch_dir}/none") == 0
+
+
+def test_named_references_are_decoded(spark):
+    cases = {"a&apos;b": "a'b", "&plus;&period;": "+.", "&AMP;amp;": "&amp;", "&nothing;&amp": "&nothing;&amp", "&NotEqualTilde;": "\u2242\u0338"}
+    table = spark.createDataFrame([(text,) for text in cases], "text string")
+    found = table.select("text", decode_entities(F.col("text")).alias("decoded")).collect()
+    assert {row.text: row.decoded for row in found} == cases
