@@ -126,13 +126,14 @@ def stale_local_files_from(pages: DataFrame, local: DataFrame) -> DataFrame:
     """Local files under a mirror page's folder whose name it no longer lists.
 
     The prefix test is an equi-join: each local path is expanded into its
-    ancestor folders (a handful per path) and joined on the folder.
+    ancestor folders (a handful per path) and joined on the folder.  Folders above
+    the mirror are left out: every file has them, and no page lies there.
     """
     listing = remote_listing_from(pages)
     dirs = mirror_pages(listing).select("page_url", "directory")
     expanded = local.select(
         "path", "size", F.explode(ancestor_directories(F.col("path"))).alias("directory")
-    )
+    ).where(F.col("directory").startswith(LOCAL_ROOT))
     under = expanded.join(dirs, "directory").withColumn("name", base_name(F.col("path")))
     stale = under.join(listing.select("page_url", "name"), ["page_url", "name"], "left_anti")
     return stale.select("page_url", "path", "name", "size")
