@@ -289,7 +289,7 @@ def run_refresh_reports_on_arrival(
     The three reports (population statistics, best year per series, series
     with population) are written under ``out_dir/reports/batch=<n>/<report>``
     and a log row per report is appended under ``out_dir/log``.  Events that were
-    delivered before, in this batch's sequence or an earlier run, refresh nothing.
+    delivered before refresh nothing.
     """
     from quarry.plans.population import population_stats
     from quarry.plans.series import best_year, series_with_population
@@ -299,8 +299,13 @@ def run_refresh_reports_on_arrival(
         "best_year": best_year,
         "series_with_population": series_with_population,
     }
-    events = events_of(messages, DELIVERY_COLUMNS).where(F.col("object_key") == POPULATION_KEY).select("sequencer", "event_time")
-    known = KeyedLog(spark, f"{out_dir}/events", lambda rows: rows.groupBy("sequencer").agg(F.max("event_time").alias("event_time")))
+    events = events_of(messages, DELIVERY_COLUMNS).where(F.col("object_key") == POPULATION_KEY)
+    events = events.select("sequencer", "event_time")
+
+    def distinct(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("sequencer").agg(F.max("event_time").alias("event_time"))
+
+    known = KeyedLog(spark, f"{out_dir}/events", distinct)
     known.create(spark.createDataFrame([], events.schema))
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
