@@ -253,6 +253,42 @@ def merge_revisions(current: DataFrame, updates: DataFrame) -> DataFrame:
     return best.select(*keys, "value", "footnote_codes", "line_no")
 
 
+def series_gaps_from(obs: DataFrame) -> DataFrame:
+    """Runs of months or quarters without a value between two that have one, per series.
+
+    Months and quarters are sequences of their own, each running on over the turn of the year.  Annual
+    figures (``M13``, ``Q05``) and other periods do not count.  Only distinct periods are shuffled.
+    """
+    per_year = F.when(F.col("kind") == "M", 12).otherwise(4)
+    months, quarters = [f"M{n:02}" for n in range(1, 13)], [f"Q{n:02}" for n in range(1, 5)]
+    observed = (
+        clean_series(obs)
+        .where(F.col("period").isin(*months, *quarters) & F.col("year").isNotNull() & F.col("value").isNotNull())
+        .withColumn("kind", F.substring("period", 1, 1))
+        .withColumn("place", F.col("year").cast("long") * per_year + F.substring("period", 2, 2).cast("int") - 1)
+        .select("series_id", "kind", "place")
+        .distinct()
+    )
+    following = F.lead("place").over(Window.partitionBy("series_id", "kind").orderBy("place"))
+    gaps = observed.withColumn("last", following - 1).where(F.col("last") > F.col("place"))
+
+    def year(place: Column) -> Column:
+        return F.floor(place / per_year).cast("int")
+
+    def period(place: Column) -> Column:
+        return F.concat("kind", F.lpad((place % per_year + 1).cast("string"), 2, "0"))
+
+    first, last = F.col("place") + 1, F.col("last")
+    return gaps.select(
+        "series_id",
+        year(first).alias("first_year"),
+        period(first).alias("first_period"),
+        year(last).alias("last_year"),
+        period(last).alias("last_period"),
+        (last - F.col("place")).alias("n_missing"),
+    )
+
+
 def series_coverage_from(obs: DataFrame) -> DataFrame:
     """Per series: year span, rows, distinct periods, null values, files."""
     clean = clean_series(obs)
@@ -368,6 +404,10 @@ def series_yearly_change(spark: SparkSession, base_dir: str) -> DataFrame:
     return series_yearly_change_from(_obs(spark, base_dir))
 
 
+def series_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    return series_gaps_from(_obs(spark, base_dir))
+
+
 def series_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     return series_coverage_from(_obs(spark, base_dir))
 
