@@ -14,6 +14,7 @@ Paths map between the three places a file lives:
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,9 +23,10 @@ from pyspark.sql import functions as F
 from quarry.functions.maps import last_wins_map, lower_keys
 from quarry.functions.urls import ancestor_directories, base_name, relative_to, strip_quotes
 from quarry.operators.ranking import best_per_group
-from quarry.plans.downloads import payload_digests_from
+from quarry.plans.downloads import download_outcomes_from, payload_digests_from
 from quarry.plans.links import PUBLISHER_ROOT, remote_listing_from
-from quarry.session import cut_lineage
+from quarry.session import cut_lineage, work_dir
+from quarry.sources.files import digest_files, list_tree, write_payloads
 from quarry.sources.landing import land_urls
 from quarry.sources.tables import read_table
 
@@ -396,38 +398,78 @@ def fetch_size_plan(plan: DataFrame, dest_root: str, parallelism: int | None = N
 
 
 def apply_size_plan(plan: DataFrame, attempts: DataFrame, dest_root: str, parallelism: int | None = None) -> DataFrame:
-    """Download every ``download`` row of a size plan under ``dest_root``.
+    """Carry out every ``download`` row of a size plan under ``dest_root``, from the download log.
 
-    Payloads come from the download log; each file is written through a
-    temporary name and renamed.  Returns one row per planned download:
-    written, unchanged or failed (with the last download error).  The files
-    are written before this returns, and reading the rows does not repeat it.
+    Each file is written through a temporary name and renamed.  Returns a row per planned download: ``page_url``,
+    ``name``, ``path``, ``status``, ``n_bytes`` and ``error``.  A file is ``unchanged`` if its bytes lay there already,
+    ``failed`` if it has no payload or could not be written, else ``written``.  The files are written before this
+    returns, and reading the rows does not repeat it.
     """
-    from quarry.plans.downloads import download_outcomes_from
-    from quarry.sources.files import write_payloads
-
     todo = _planned_downloads(plan, dest_root)
-    with_payload = todo.join(winning_payloads(attempts), "url", "inner")
-    if parallelism:
-        with_payload = with_payload.repartition(parallelism)
-    written = cut_lineage(write_payloads(with_payload.select(F.col("target").alias("path"), "content")))
-    done = todo.join(written.withColumnRenamed("path", "target"), "target", "inner").select(
-        "page_url", "name", "path", "status", "n_bytes", "error"
-    )
-    outcomes = download_outcomes_from(attempts).select("url", F.col("error").alias("last_error"))
-    failed = (
-        todo.join(winning_payloads(attempts).select("url"), "url", "left_anti")
-        .join(outcomes, "url", "left")
-        .select(
-            "page_url",
-            "name",
-            "path",
-            F.lit("failed").alias("status"),
-            F.lit(None).cast("bigint").alias("n_bytes"),
-            F.coalesce("last_error", F.lit("not attempted")).alias("error"),
-        )
-    )
-    return done.unionByName(failed)
+    files = todo.where("target is not null").select("url", F.col("target").alias("path")).distinct()
+    payloads = files.join(winning_payloads(attempts), "url")
+    stored = cut_lineage(write_payloads(payloads.repartition(parallelism) if parallelism else payloads)).select(
+        F.col("path").alias("target"), "n_bytes", "status", F.col("error").alias("store_error")
+    )
+    outcomes = download_outcomes_from(attempts).select("url", F.col("error").alias("download_error"))
+    status = F.coalesce("status", F.lit("failed"))
+    failed = status == "failed"
+    return todo.join(stored, "target", "left").join(outcomes, "url", "left").select(
+        "page_url",
+        "name",
+        "path",
+        status.alias("status"),
+        F.when(~failed, F.col("n_bytes")).alias("n_bytes"),
+        F.when(failed, F.coalesce("store_error", "download_error", F.lit("not attempted"))).alias("error"),
+    )
+
+
+def apply_size_plan_status_from(plan: DataFrame, attempts: DataFrame, out_dir: str) -> DataFrame:
+    """``apply_size_plan`` into ``out_dir/files``, judged by the plan's own sizes.
+
+    A file is ``unchanged`` if its payload is as long as the planned local copy, though it replaces that copy.  The
+    rows are saved as ``out_dir/status``, which must be new, and read from it.
+    """
+    done = apply_size_plan(plan, attempts, f"{out_dir}/files").join(
+        plan.select("page_url", "name", "local_size"), ["page_url", "name"]
+    )
+    same = F.col("local_size") == F.col("n_bytes")  # null for a failed file
+    status = F.when(F.col("status") == "failed", "failed").when(same, "unchanged").otherwise("written")
+    done.withColumn("status", status).drop("local_size").write.parquet(f"{out_dir}/status")
+    return plan.sparkSession.read.parquet(f"{out_dir}/status")
+
+
+def apply_size_plan_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    plan, attempts = plan_by_size(spark, base_dir), _t(spark, base_dir, "download_attempts")
+    return apply_size_plan_status_from(plan, attempts, work_dir(spark, "size-mirror"))
+
+
+def verify_mirror_from(
+    spark: SparkSession,
+    tree: str,
+    attempts: DataFrame,
+    mirror_path: Callable[[Column], Column] = lambda below: F.concat(F.lit(LOCAL_ROOT), below),
+) -> DataFrame:
+    """Compare the files that lie under ``tree`` with the payloads downloaded for them.
+
+    ``mirror_path`` turns a path below ``tree`` into the file's path in the mirror.  Returns ``path``, ``state``,
+    ``size`` and ``md5_hex`` of the file on disk.  A file is ``intact`` if it has its payload's bytes, ``damaged`` if
+    not, and ``unexpected`` without a payload.  A payload without a file is ``missing``.
+    """
+    files = digest_files(list_tree(spark, tree).repartition("path"), tree)
+    found = cut_lineage(files.withColumn("path", mirror_path(F.col("path"))))
+    below = relative_to(F.col("url"), PUBLISHER_ROOT)
+    expected = payload_digests_from(attempts).where(below.isNotNull()).select(
+        F.concat(F.lit(LOCAL_ROOT), below).alias("path"), F.struct("n_bytes", "md5_hex").alias("payload")
+    )
+    on_disk = F.struct("size", "md5_hex")
+    state = (
+        F.when(F.col("size").isNull(), "missing")
+        .when(F.col("payload").isNull(), "unexpected")
+        .when(on_disk == F.col("payload"), "intact")
+        .otherwise("damaged")
+    )
+    return found.join(expected, "path", "full").select("path", state.alias("state"), "size", "md5_hex")
 
 
 def mirror_by_fingerprint_from(
@@ -442,8 +484,6 @@ def mirror_by_fingerprint_from(
     first pass.  A file whose download failed is reported with its error.
     Stale owned objects are listed as ``delete`` when asked, else ``keep``.
     """
-    from quarry.plans.downloads import download_outcomes_from
-
     plan = plan_by_fingerprint_from(pages, probes, objects)
     stored = normalized_objects(objects, owner).select(
         "object_key",
@@ -498,8 +538,6 @@ def apply_fingerprint_plan(
     file that could not be stored has no record that calls it current.  Returns
     one status row per file to store.
     """
-    from quarry.sources.files import write_payloads
-
     root = store_root.rstrip("/") + "/"
     uploads = (
         decisions.where(F.col("status") == "uploaded")

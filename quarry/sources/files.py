@@ -17,50 +17,70 @@ from __future__ import annotations
 
 import hashlib
 import http.client
-import os
 import time
 import urllib.error
 import urllib.request
 import uuid
 from collections.abc import Iterator
+from functools import reduce
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
+
+from quarry.session import cut_lineage
 
 WRITE_STATUS = "path string, n_bytes long, md5_hex string, status string, error string"
 FETCH_STATUS = "url string, status int, content binary, attempts int, error string"
 PROBE_STATUS = "url string, status int, content_length string, last_modified string, etag string, error string"
 MANIFEST = "path string, size long, modified_at timestamp"
+FILE_DIGEST = "path string, size long, md5_hex string"
+
+CHUNK_BYTES = 1 << 20
 
 USER_AGENT = "quarry-mirror/1.0"
 
 
-def _same_bytes(path: str, data: bytes) -> bool:
-    try:
-        if os.path.getsize(path) != len(data):
-            return False
-        with open(path, "rb") as f:
-            return hashlib.md5(f.read()).digest() == hashlib.md5(data).digest()
-    except OSError:
+def store_of(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path or URI, and the path in it."""
+    if "://" in path and not path.startswith("file://"):
+        return fs.FileSystem.from_uri(path)
+    return fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
+
+
+def digest_of(store: fs.FileSystem, path: str) -> tuple[int, str]:
+    """Size and MD5 of a file, read in chunks so that it may be larger than memory."""
+    digest, size = hashlib.md5(), 0
+    with store.open_input_stream(path) as file:
+        while chunk := file.read(CHUNK_BYTES):
+            digest.update(chunk)
+            size += len(chunk)
+    return size, digest.hexdigest()
+
+
+def _same_bytes(store: fs.FileSystem, path: str, data: bytes) -> bool:
+    if store.get_file_info(path).size != len(data):
         return False
+    return digest_of(store, path)[1] == hashlib.md5(data).hexdigest()
 
 
-def write_one(path: str, data: bytes) -> tuple[str, str]:
+def write_one(path: str, data: bytes) -> tuple[str, str | None]:
     """Write ``data`` to ``path`` via a temporary name; (status, error)."""
-    if _same_bytes(path, data):
-        return "unchanged", None
-    tmp = f"{path}.part-{uuid.uuid4().hex[:8]}"
+    store, target = store_of(path)
+    part = f"{target}.part-{uuid.uuid4().hex[:8]}"
     try:
-        os.makedirs(os.path.dirname(path) or ".", exist_ok=True)
-        with open(tmp, "wb") as f:
-            f.write(data)
-        if os.path.getsize(tmp) != len(data):
-            raise OSError(f"short write to {tmp}")
-        os.replace(tmp, path)
+        if _same_bytes(store, target, data):
+            return "unchanged", None
+        store.create_dir(target.rpartition("/")[0], recursive=True)
+        with store.open_output_stream(part) as out:
+            out.write(data)
+        if store.get_file_info(part).size != len(data):
+            raise OSError(f"short write to {part}")
+        store.move(part, target)
         return "written", None
     except OSError as exc:
-        if os.path.exists(tmp):
-            os.remove(tmp)
+        if store.get_file_info(part).type == fs.FileType.File:
+            store.delete_file(part)
         return "failed", f"{type(exc).__name__}: {exc}"
 
 
@@ -142,22 +162,48 @@ def probe_urls(df: DataFrame, url_col: str = "url", timeout: float = 60.0) -> Da
     return df.select(url_col).mapInPandas(run, PROBE_STATUS)
 
 
-def scan_file_manifest(df: DataFrame, dir_col: str = "directory") -> DataFrame:
-    """Every regular file under each listed folder, at any depth.
+def list_tree(spark: SparkSession, root: str) -> DataFrame:
+    """Every file under ``root``, at any depth: ``path`` below it, ``size`` and ``modified_at``.
 
-    Unlike the ``binaryFile`` source this keeps empty files and names that
-    start with ``.`` or ``_``.  A missing folder lists nothing.
+    ``root`` is a folder or URI that every executor can reach, so it does not matter which one lists it.  Each
+    level of folders is listed in parallel and saved before the next.  Empty and hidden files count; a missing
+    root lists nothing.
     """
+    base = root.rstrip("/") + "/"
+    entry = f"{MANIFEST}, is_folder boolean"
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            rows = []
-            for root in b[dir_col]:
-                for folder, _, names in os.walk(root):
-                    for n in names:
-                        p = os.path.join(folder, n)
-                        st = os.stat(p)
-                        rows.append((p, st.st_size, pd.Timestamp(st.st_mtime_ns // 1000, unit="us")))
-            yield pd.DataFrame(rows, columns=["path", "size", "modified_at"])
-
-    return df.select(dir_col).mapInPandas(run, MANIFEST)
+        for batch in batches:
+            for folder in batch["path"]:
+                store, place = store_of(base + folder)
+                found = store.get_file_info(fs.FileSelector(place.rstrip("/") or "/", allow_not_found=True))
+                if not found:
+                    continue
+                below = [info.type == fs.FileType.Directory for info in found]
+                yield pd.DataFrame(
+                    {
+                        "path": [folder + info.base_name + "/" * deeper for info, deeper in zip(found, below)],
+                        "size": pd.array([info.size for info in found], dtype="Int64"),
+                        "modified_at": pd.to_datetime([info.mtime_ns for info in found], unit="ns", utc=True).floor("us"),
+                        "is_folder": below,
+                    }
+                )
+
+    folders, levels = spark.createDataFrame([("",)], "path string"), []
+    while not folders.isEmpty():
+        level = cut_lineage(folders.mapInPandas(run, entry))
+        levels.append(level.where("not is_folder").drop("is_folder"))
+        folders = level.where("is_folder").select("path").repartition("path")
+    return reduce(DataFrame.unionAll, levels)
+
+
+def digest_files(files: DataFrame, root: str) -> DataFrame:
+    """``path``, ``size`` and ``md5_hex`` of each file below ``root``, read by the tasks in chunks."""
+    base = root.rstrip("/") + "/"
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = [(path, *digest_of(*store_of(base + path))) for path in batch["path"]]
+            yield pd.DataFrame(rows, columns=["path", "size", "md5_hex"])
+
+    return files.select("path").mapInPandas(run, FILE_DIGEST)

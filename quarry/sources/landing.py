@@ -23,23 +23,15 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.sources.files import USER_AGENT, is_retryable
+from quarry.sources.files import CHUNK_BYTES, USER_AGENT, is_retryable, store_of
 
 LANDING_STATUS = "url string, path string, status string, n_bytes long, md5_hex string, attempts int, error string"
 
-CHUNK_BYTES = 1 << 20
-
 
 class _Final(Exception):
     """A failure that another attempt would not change."""
 
 
-def _place(path: str) -> tuple[fs.FileSystem, str]:
-    if "://" in path and not path.startswith("file://"):
-        return fs.FileSystem.from_uri(path)
-    return fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
-
-
 def _stream(url: str, store: fs.FileSystem, path: str, timeout: float) -> tuple[int, str]:
     """Size and MD5 of the file that now lies at ``path``."""
     digest, size = hashlib.md5(), 0
@@ -74,7 +66,7 @@ def land_one(
     Lost connections, short bodies, 429 and 5xx are tried again after ``min(60, 2**i)`` seconds.
     A file that lay at ``path`` before stays as it was until the new one is complete.
     """
-    store, target = _place(path)
+    store, target = store_of(path)
     error = None
     for attempt in range(1, max_tries + 1):
         part = f"{target}.part-{uuid.uuid4().hex[:8]}"

@@ -66,6 +66,39 @@ def test_a_size_plan_is_carried_out_once(spark, tables, scratch_dir):
         assert {row["name"]: row.status for row in status.collect()} == expected
 
 
+def test_a_payload_as_long_as_the_local_copy_replaces_it(spark, tables, scratch_dir):
+    pages, probes, attempts, _ = tables
+    local = spark.createDataFrame([("/srv/mirror/a/same.txt", 3), ("/srv/mirror/a/new.txt", 9)], "path string, size long")
+    root = f"{scratch_dir}/files"
+    os.makedirs(f"{root}/a/blocked.txt/folder")  # a folder is where the file should go
+    for name in ("same.txt", "gone.txt"):
+        with open(f"{root}/a/{name}", "wb") as file:
+            file.write(b"old")
+    plan = mirror.plan_by_size_from(pages, probes, local)
+    status = mirror.apply_size_plan_status_from(plan, attempts, scratch_dir).collect()
+    rows = {row["name"]: (row.status, row.n_bytes) for row in status}
+    assert rows == {"same.txt": ("unchanged", 3), "new.txt": ("written", 2), "gone.txt": ("failed", None), "blocked.txt": ("failed", None)}
+    assert {row["name"]: row.error for row in status}["gone.txt"] == "not found"
+    assert open(f"{root}/a/same.txt", "rb").read() == b"abc"
+    assert open(f"{root}/a/gone.txt", "rb").read() == b"old"
+
+
+def test_files_of_the_mirror_are_compared_with_their_payloads(spark, tables, scratch_dir):
+    attempts = tables[2]
+    os.makedirs(f"{scratch_dir}/a/deep")
+    for name, data in (("same.txt", b"abc"), ("new.txt", b"dX"), (".other", b""), ("deep/_more", b"1")):
+        with open(f"{scratch_dir}/a/{name}", "wb") as file:
+            file.write(data)
+    rows = mirror.verify_mirror_from(spark, scratch_dir, attempts).collect()
+    assert {row.path.removeprefix("/srv/mirror/a/"): (row.state, row.size) for row in rows} == {
+        "same.txt": ("intact", 3),
+        "new.txt": ("damaged", 2),
+        "blocked.txt": ("missing", None),
+        ".other": ("unexpected", 0),
+        "deep/_more": ("unexpected", 1),
+    }
+
+
 def test_runs_go_on_until_no_file_moves(spark, tables):
     pages, probes, attempts, _ = tables
     local = spark.createDataFrame([], "path string, size long, modified_at timestamp")

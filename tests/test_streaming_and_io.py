@@ -91,9 +91,11 @@ def test_file_manifest_keeps_empty_and_hidden(spark, scratch_dir):
         os.makedirs(os.path.dirname(p), exist_ok=True)
         with open(p, "wb") as f:
             f.write(data)
-    dirs = spark.createDataFrame([(scratch_dir,), (os.path.join(scratch_dir, "nope"),)], "directory string")
-    got = {os.path.relpath(r.path, scratch_dir): r.size for r in files.scan_file_manifest(dirs).collect()}
-    assert got == {"a": 2, ".hidden": 1, "_under": 0, "sub/b": 3}
+    found = files.list_tree(spark, scratch_dir)
+    assert {row.path: row.size for row in found.collect()} == {"a": 2, ".hidden": 1, "_under": 0, "sub/b": 3}
+    digests = {row.path: (row.size, row.md5_hex) for row in files.digest_files(found, scratch_dir).collect()}
+    assert digests["sub/b"] == (3, hashlib.md5(b"123").hexdigest()) and digests["_under"] == (0, hashlib.md5(b"").hexdigest())
+    assert files.list_tree(spark, f"{scratch_dir}/nope").count() == 0
 
 
 def test_with_position_matches_pandas(spark, sf_small):
