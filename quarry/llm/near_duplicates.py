@@ -14,9 +14,11 @@ similarity of 0.75 or more.  The job runs in these steps:
    compared exactly, and the links that hold give the final components.
 
 Buckets and families are compared in cells of bounded size.  A larger group
-is dealt into several cells, and each pair of cells is a row of its own, so no
-task ever holds a whole group.  A comparison returns at most one link per
-member, never all pairs.
+is dealt into several cells, so no task ever holds a whole group, and each cell gets
+a copy of the group's leader.  Members that are linked with the leader are
+linked with each other.  Only the others have to meet the members of other cells, so
+the work for one large group of near-copies grows with its size, not with its square.
+A comparison returns at most one link per member, never all pairs.
 """
 
 from __future__ import annotations
@@ -26,11 +28,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
-from quarry.llm.joins import keep_matching
+from quarry.llm.joins import hinted, keep_matching
 from quarry.llm.storage import saved
 from quarry.sources.tables import read_table
 
@@ -166,32 +168,93 @@ def _agreeing_links(packed: list[bytes], exact: bool) -> list[tuple[int, int]]:
     return links
 
 
+def _apart(packed: list[bytes], links: list[tuple[int, int]], leader: int) -> list[int]:
+    """Members that no chain of links joins with the leader."""
+    near = {}
+    for u, v in links:
+        near.setdefault(u, []).append(v)
+        near.setdefault(v, []).append(u)
+    joined, todo = {leader}, [leader]
+    while todo:
+        for other in near.get(todo.pop(), ()):
+            if other not in joined:
+                joined.add(other)
+                todo.append(other)
+    return [i for i in (int(np.frombuffer(p, np.int64, 1)[0]) for p in packed) if i not in joined]
+
+
 def _links(exact: bool):
+    """Links ``u``, ``v`` of each comparison; a member apart from the leader is a ``u`` without ``v``."""
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            links = [x for members in batch[0] for x in _agreeing_links(members.as_py(), exact)]
+            out = []
+            for grp, leader, members in zip(*(column.to_pylist() for column in batch.columns[:2]), batch[2]):
+                packed = members.as_py()
+                links = _agreeing_links(packed, exact)
+                out += [(grp, u, v) for u, v in links]
+                if leader is not None:
+                    out += [(grp, u, None) for u in _apart(packed, links, leader)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], names=["u", "v"]
+                [pa.array([x[k] for x in out], pa.int64()) for k in range(3)], names=["grp", "u", "v"]
             )
 
     return compare
 
 
+def _compared(rows: DataFrame, packed: DataFrame, cell: list[str], exact: bool) -> DataFrame:
+    members = F.collect_list("packed").alias("members")
+    sets = rows.join(packed, "doc_id").groupBy("grp", *cell).agg(F.max("leader").alias("leader"), members)
+    together = sets.where(F.size("members") > 1).select("grp", "leader", "members")
+    return together.mapInArrow(_links(exact), "grp long, u long, v long")
+
+
 def _compare(members: DataFrame, packed: DataFrame, exact: bool) -> DataFrame:
-    """Links within each group of ``members`` (grp, doc_id, n_members).
+    """Links that connect the alike members of each group of ``members`` (grp, doc_id, n_members).
 
-    A group of more than ``CELL_MEMBERS`` is dealt into cells, and every pair of
-    cells is compared on its own.
+    A group of more than ``CELL_MEMBERS`` is dealt into cells, each with a copy of the group's least member, the
+    leader.  Members that nothing in their cell joins with the leader are then compared with every cell.
     """
-    cells = F.ceil(F.col("n_members") / CELL_MEMBERS)
-    own = F.pmod(F.xxhash64("doc_id"), cells)
-    dealt = (
-        members.select("grp", "doc_id", own.alias("own"), F.explode(F.sequence(F.lit(0), cells - 1)).alias("other"))
-        .select("grp", "doc_id", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
-        .join(packed, "doc_id")
+    no_leader = F.lit(None).cast("long").alias("leader")
+
+    def part(cells: str) -> Column:
+        return F.pmod(F.xxhash64("doc_id"), F.col(cells))
+
+    dealt = members.select("grp", "doc_id", F.ceil(F.col("n_members") / CELL_MEMBERS).alias("cells"))
+    leaders = dealt.where("cells > 1").groupBy("grp", "cells").agg(F.min("doc_id").alias("doc_id"))
+    every_cell = F.explode(F.sequence(F.lit(0).cast("long"), F.col("cells") - 1)).alias("cell")
+    rows = dealt.select("grp", "doc_id", part("cells").alias("cell"), no_leader).union(
+        leaders.select("grp", "doc_id", every_cell, F.col("doc_id").alias("leader"))
+    )
+    found = saved(_compared(rows, packed, ["cell"], exact), "cell-links")
+    links = found.where("v is not null").select("u", "v")
+    apart = found.where("v is null").select("grp", F.col("u").alias("doc_id"))
+    if apart.isEmpty():
+        return links
+
+    sides = apart.groupBy("grp").agg(F.ceil(F.count("*") / CELL_MEMBERS).alias("sides"))
+    sides = hinted(saved(sides.join(leaders.select("grp", "cells"), "grp"), "groups-apart"))
+    every_side = F.explode(F.sequence(F.lit(0).cast("long"), F.col("sides") - 1)).alias("side")
+    # A member may meet itself; such a link changes nothing.
+    rows = apart.join(sides, "grp").select("grp", "doc_id", part("sides").alias("side"), every_cell, no_leader).union(
+        dealt.drop("cells").join(sides, "grp").select("grp", "doc_id", every_side, part("cells").alias("cell"), no_leader)
+    )
+    return links.union(_compared(rows, packed, ["side", "cell"], exact).select("u", "v"))
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    """Components where different texts share a ``doc_id``: found by row, then named by the least ``doc_id``."""
+    number = F.when(F.col("doc_id").isNotNull(), F.monotonically_increasing_id())
+    rows = saved(docs.select(F.col("doc_id").cast("long").alias("own_id"), number.alias("doc_id"), "text"), "numbered")
+    found = near_duplicate_components(rows).join(rows.select("doc_id", "own_id"), "doc_id", "left")
+    found = saved(found, "numbered-components")
+    least = found.groupBy("component_id").agg(F.min("own_id").alias("least_id"))
+    return found.join(least, "component_id", "left").select(
+        F.col("own_id").alias("doc_id"),
+        "n_shingles",
+        F.col("least_id").alias("component_id"),
+        F.coalesce(F.col("own_id") == F.col("least_id"), F.lit(True)).alias("kept"),
     )
-    compared = dealt.groupBy("grp", "a", "b").agg(F.collect_list("packed").alias("members"))
-    return compared.where(F.size("members") > 1).select("members").mapInArrow(_links(exact), "u long, v long")
 
 
 def near_duplicate_components(docs: DataFrame) -> DataFrame:
@@ -215,6 +278,8 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
         "signatures",
     )
     classes = signed.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("rep"))
+    if not classes.groupBy("rep").count().where("count > 1").isEmpty():
+        return _by_row(docs)
     reps = signed.join(classes, "set_key").where("doc_id = rep").dropDuplicates(["doc_id"])
     reps = saved(reps.select("doc_id", "bands", "packed"), "representatives")
 

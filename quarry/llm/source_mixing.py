@@ -75,7 +75,7 @@ def mix_sources(
 ) -> DataFrame:
     """Documents in the mix, one row for each time one is taken.
 
-    ``docs`` needs ``doc_id``, ``source`` and ``text``.  Returns ``doc_id``,
+    ``docs`` needs ``doc_id``, ``source`` and ``text``.  Returns ``row`` (a number of its own for each row), ``doc_id``,
     ``source``, ``size`` (words of the text), ``source_size``, ``target``,
     ``repeat`` (0 for the first time, and null for a document that is not in
     the mix) and ``virtual_time``, the order of the mix.
@@ -87,7 +87,8 @@ def mix_sources(
     Rows that repeat a ``doc_id`` are queued one after the other.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sized = saved(docs.select("doc_id", "source", size.alias("size")), "sizes")
+    row = F.monotonically_increasing_id().alias("row")
+    sized = saved(docs.select("doc_id", "source", size.alias("size"), row), "sizes")
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(sources, weights, share, max_repeats)
     # The number replaces the name, so a null source joins like any other.
@@ -97,20 +98,20 @@ def mix_sources(
     named = hinted(targets.withColumnRenamed("source", "name"))
     queued = sized.join(named, F.col("source").eqNullSafe(F.col("name"))).drop("name")
     shuffled = queued.withColumn("place", F.xxhash64(F.lit("mix"), "doc_id")).withColumn("slot", _slot("place", slots))
-    served = _with_running_total(shuffled, ["source_no"], "slot", ["place", "doc_id", "size"], "size")
+    served = _with_running_total(shuffled, ["source_no"], "slot", ["place", "doc_id", "row"], "size")
 
     done = F.col("total") - F.col("size") / 2 + F.col("repeat") * F.col("source_size")
     queue = served.select("*", F.explode(F.sequence(F.lit(0), F.lit(max_repeats - 1))).alias("repeat"))
     queue = queue.select(
-        "doc_id", "source", "source_no", "size", "source_size", "target", "repeat", "place",
+        "row", "doc_id", "source", "source_no", "size", "source_size", "target", "repeat", "place",
         F.when(F.col("target") > 0, done / F.col("target")).otherwise(F.col("repeat")).alias("virtual_time"),
     )
     queue = saved(queue.withColumn("slot", F.floor(F.col("virtual_time") * slots)), "queue")
-    timed = _with_running_total(queue, [], "slot", ["virtual_time", "source_no", "place", "doc_id", "size"], "size")
+    timed = _with_running_total(queue, [], "slot", ["virtual_time", "source_no", "place", "doc_id", "row"], "size")
     budget = targets.agg(F.sum("target")).first()[0] or 0.0
     taken = F.col("total") - F.col("size") / 2 <= budget
     return timed.where(taken | (F.col("repeat") == 0)).select(
-        "doc_id", "source", "size", "source_size", "target",
+        "row", "doc_id", "source", "size", "source_size", "target",
         F.when(taken, F.col("repeat")).alias("repeat"), "virtual_time",
     )
 
@@ -123,6 +124,6 @@ def _slot(place: str, slots: int) -> Column:
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words that the mix takes from every document of the ``documents`` table."""
     mix = mix_sources(read_table(spark, base_dir, "documents"))
-    return mix.groupBy("doc_id", "source", "size", "source_size", "target").agg(
+    return mix.groupBy("row", "doc_id", "source", "size", "source_size", "target").agg(
         (F.col("size") * F.count("repeat")).alias("taken")
     ).select("doc_id", "size", "source_size", "target", "taken", "source")

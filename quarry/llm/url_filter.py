@@ -16,7 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.joins import hinted
+from quarry.llm.joins import hinted, join_counted
 from quarry.llm.storage import saved
 from quarry.sources.tables import read_table
 
@@ -54,14 +54,16 @@ def _rule_table(spark: SparkSession, rules: Sequence[tuple[str, str, str]]) -> D
 def apply_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """Add ``rule`` and ``ruled``, the longest fitting rule and its verdict.
 
-    ``urls`` has ``host`` and ``path``; ``rules`` has ``verdict``, ``rule_host``
+    ``urls`` is a saved table with ``host`` and ``path``; ``rules`` has ``verdict``, ``rule_host``
     and ``rule_path``.  A rule fits its host and all subdomains when the path
     starts with the rule's.  Both columns are null where no rule fits.  Rules are
     looked up once per distinct host, by equality with the host and its parents.
     """
+    # A rule fits no parent with more labels than its own host has.
+    most = rules.agg(F.max(F.size(F.split("rule_host", r"\.")))).first()[0] or 1
     labels = F.split("host", r"\.")
     parents = F.transform(
-        F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), ".")
+        F.sequence(F.lit(1), F.least(F.size(labels), F.lit(most))), lambda n: F.array_join(F.slice(labels, -n, n), ".")
     )
     rule = F.struct(
         F.length(F.concat("rule_host", "rule_path")).alias("size"),
@@ -70,15 +72,15 @@ def apply_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
         "verdict",
     )
     by_host = (
-        urls.select("host").distinct()
-        .select("host", F.explode(parents).alias("rule_host"))
-        .join(hinted(rules), "rule_host")
-        .groupBy("host")
-        .agg(F.collect_list(rule).alias("rules"))
+        urls.groupBy("host").agg(F.count("*").alias("n"))
+        .select("host", "n", F.explode(parents).alias("rule_host"))
+        .join(hinted(rules), "rule_host", "left")
+        .groupBy("host", "n")
+        .agg(F.collect_list(F.when(F.col("verdict").isNotNull(), rule)).alias("rules"))
     )
     fitting = F.filter("rules", lambda r: F.col("path").startswith(r["rule_path"]))
     return (
-        urls.join(by_host, "host", "left")
+        join_counted(urls, saved(by_host, "rules-by-host"), ["host"])
         .withColumn("best", F.array_max(fitting))
         .select(*urls.columns, F.col("best.rule").alias("rule"), F.col("best.verdict").alias("ruled"))
     )
@@ -86,13 +88,14 @@ def apply_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
 
 def _grams(urls: DataFrame) -> DataFrame:
     """Add ``grams``, the character n-grams of host and path between end marks."""
-    marked = F.concat(F.lit("^"), "host", F.lit("|"), "path", F.lit("$"))
-    places = F.sequence(F.lit(1), F.greatest(F.length("marked") - (GRAM - 1), F.lit(1)))
-    return (
-        urls.withColumn("marked", marked)
-        .withColumn("grams", F.transform(places, lambda i: F.substring(F.col("marked"), i, GRAM)))
-        .drop("marked")
-    )
+    # Cut into characters once, so that the work grows with the length of the URL and not its square.
+    marked = F.split(F.concat(F.lit("^"), "host", F.lit("|"), "path", F.lit("$")), "")
+
+    def grams(marked: Column) -> Column:
+        places = F.sequence(F.lit(1), F.greatest(F.size(marked) - (GRAM - 1), F.lit(1)))
+        return F.transform(places, lambda i: F.array_join(F.slice(marked, i, GRAM), ""))
+
+    return urls.withColumn("grams", F.transform(F.array(marked), grams)[0])
 
 
 def learned_verdicts(urls: DataFrame, labelled: DataFrame) -> DataFrame:
@@ -123,7 +126,7 @@ def filter_urls(pages: DataFrame, rules: DataFrame, labelled: DataFrame | None =
     ``page_id`` are fine; a null URL has an empty host and path.
     """
     host, path = host_and_path(F.col("url"))
-    urls = pages.select("page_id", host.alias("host"), path.alias("path"))
+    urls = saved(pages.select("page_id", host.alias("host"), path.alias("path")), "urls")
     ruled = saved(apply_rules(urls, rules), "ruled-urls")
     if labelled is None:
         examples = ruled.where("ruled is not null").select(

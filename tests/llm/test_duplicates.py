@@ -9,6 +9,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from quarry.llm import near_duplicates
 from quarry.llm.components import connected_components
 from quarry.llm.exact_duplicates import exact_duplicate_groups, golomb_decode, golomb_encode
 from quarry.llm.line_dedup import remove_repeated_lines
@@ -57,6 +58,22 @@ def test_near_duplicates_match_all_pairs(spark, near_rows):
     assert by_id == expected_components(near_rows)
 
 
+def test_near_duplicates_in_many_cells(spark, near_rows, monkeypatch):
+    # Cells of three members: groups of five copies are spread, and some copies are unlike their leader.
+    monkeypatch.setattr(near_duplicates, "CELL_MEMBERS", 3)
+    found = near_duplicates.near_duplicate_components(spark.createDataFrame(near_rows, SCHEMA)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found if r.doc_id is not None} == expected_components(near_rows)
+
+
+def test_near_duplicates_of_texts_that_share_an_id(spark):
+    rng = random.Random(6)
+    one, two = words(rng, 80), words(rng, 80)
+    rows = [(1, one), (1, two), (2, [*two[:-1], "changed"]), (3, [*one[:-1], "changed"]), (4, words(rng, 80)), (None, two)]
+    docs = spark.createDataFrame([(doc_id, " ".join(text), "x") for doc_id, text in rows], SCHEMA)
+    found = sorted((r.doc_id or 0, r.component_id, r.kept) for r in near_duplicate_components(docs).collect())
+    assert found == [(0, None, True), (1, 1, True), (1, 1, True), (2, 1, False), (3, 1, False), (4, 4, True)]
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert near_duplicate_components(spark.createDataFrame([], SCHEMA)).count() == 0
 

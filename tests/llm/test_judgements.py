@@ -107,3 +107,12 @@ def test_url_rules_and_model(spark):
     assert found[7][:3] == ("example.com", "", None)
     assert found[8][:3] == ("h", "/p://q", None)
     assert {x[3] for x in found.values()} == {"allow", "block"}
+
+
+def test_very_long_urls_are_judged_in_linear_time(spark):
+    # Made up for the test: a path of a million characters, and a host with 50,000 labels.
+    urls = ["http://example.net/en/" + "x" * 1_000_000, "http://" + "a." * 50_000 + "example.com/de/", "http://example.org/é😀/"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rules = url_filter._rule_table(spark, url_filter.RULES)
+    found = {r.page_id: r.rule for r in url_filter.filter_urls(pages, rules).collect()}
+    assert found == {0: "example.net/en/", 1: "example.com/de/", 2: None}

@@ -90,6 +90,15 @@ def test_mix_meets_its_targets(spark):
     assert all(abs(taken[s] - targets[s]) <= 14 for s in sizes)
 
 
+def test_repeated_rows_are_mixed_one_by_one(spark, scratch_dir):
+    # Equal rows, made up for the test.
+    docs = spark.createDataFrame([(1, "a", "one two three four five")] * 4, "doc_id long, source string, text string")
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    mix = source_mixing.source_mix(spark, scratch_dir).collect()
+    assert len(mix) == 4 and all(row.taken <= 2 * row["size"] for row in mix)
+    assert sum(row.taken for row in mix) == 30
+
+
 def test_pipeline_stages(spark, sf_small, odd_dir):
     docs = spark.read.parquet(os.path.join(sf_small, "documents.parquet"))
     for name, stage in corpus_pipeline.STAGES[:-1]:
