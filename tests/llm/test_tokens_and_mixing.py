@@ -72,6 +72,23 @@ def test_relational_words_are_the_librarys(spark):
     assert found == {w: table.encode_word(w) for w in words}
 
 
+def test_words_of_any_length_pass_the_lattice(spark):
+    file = sentencepiece_lattice.default_model_file()
+    model = SentencePieceProcessor(model_file=file)
+    with open(file, "rb") as f:
+        table = sentencepiece_lattice.PieceTable(f.read())
+    # Made-up words, on both sides of the length from which a heap folds them.
+    letters = np.random.default_rng(5).choice(list("eeettaaoinnshrdé"), 4000)
+    short = sentencepiece_lattice.SHORT_WORD
+    sizes = [1, 2, 3, 23, 24, 25, short - 2, short - 1, short, 254, 255, 256, 4000]
+    words = ["▁" + "".join(letters[:size]) for size in sizes]
+    expected = {word: model.encode(word[1:]) for word in words}
+    frame = spark.createDataFrame([(word,) for word in [*words, "▁\x00😀"]], "word string")
+    assert {r.word: r.ids for r in sentencepiece_lattice.encode_words(frame, table.rows(spark)).collect()} == expected
+    assert {word: table.encode_word(word) for word in words} == expected
+    assert table.encode_word("▁a\x00😀") == model.encode("a\x00😀")
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(i, f"s{i % 4}" if i % 4 else None, "w " * (1 + i % 7)) for i in range(2000)] + [(5000, "s1", None)]
     mix = source_mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()
