@@ -32,7 +32,8 @@ MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 
 # Text whose words are encoded together, and words whose ids a task remembers for the next ones.
-TEXT_BYTES = 8 << 20
+# A worker takes over 20 times as much memory for it, and keeps that for whatever runs afterwards.
+TEXT_BYTES = 1 << 20
 REMEMBERED_WORDS = 1 << 18
 
 # Characters in the lattices that are folded together, and the longest word among them.

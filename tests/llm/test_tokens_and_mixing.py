@@ -6,6 +6,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -72,6 +73,14 @@ def test_relational_words_are_the_librarys(spark):
     assert found == {w: table.encode_word(w) for w in words}
 
 
+def test_a_worker_encodes_little_text_at_a_time():
+    # Made-up documents of 2,000 characters each, 10 MB in all.
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(5000)), "text": ["some words " * 182] * 5000})
+    parts = list(sentencepiece_lattice._by_size(batch))
+    assert max(sum(map(len, part["text"].to_pylist())) for part in parts) < 2 << 20
+    assert pa.Table.from_batches(parts) == pa.Table.from_batches([batch])
+
+
 def test_words_of_any_length_pass_the_lattice(spark):
     file = sentencepiece_lattice.default_model_file()
     model = SentencePieceProcessor(model_file=file)
