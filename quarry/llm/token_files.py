@@ -22,9 +22,11 @@ import zlib
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,13 +50,27 @@ _SCALE = np.uint64(SCALE_BITS)
 # Pieces, and words within them, whose ids a task remembers.
 CACHED_PIECES = 1 << 18
 
+# Text that is cut into pieces at once.
+SLICE_BYTES = 1 << 22
+
 # White space as the tokenizer sees it; it never joins text across these borders.
-_SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_SPACES = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PIECES = re.compile(rf" ?[^{_SPACES}]+|[{_SPACES}]+(?![^{_SPACES}])|[{_SPACES}]+")
 
-# How the tokenizer splits a printable ASCII piece into words, and how it writes a space in them.
-_ASCII_WORDS = re.compile(r"'(?:s|t|re|ve|m|ll|d)| ?[A-Za-z]+| ?[0-9]+| ?[^A-Za-z0-9 ]+| +")
-_SPACE = "\u0120"
+# A space that does not begin a word, so its text cannot be cut before every space.
+_LOOSE_SPACE = rf" [{_SPACES}]| \z|\x00"
+
+# How the tokenizer splits a piece of printable ASCII, line feeds and Latin letters into words.
+_LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
+_PLAIN = re.compile(rf"[\n -~{_LETTERS}]*")
+_WORDS = re.compile(
+    rf"'(?:s|t|re|ve|m|ll|d)| ?[{_LETTERS}]+| ?[0-9]+| ?[^{_LETTERS}0-9 \n]+|[ \n]+(?![^ \n])|[ \n]+"
+)
+
+# How it writes bytes in words: printable ones as they are, others as characters from U+0100 on.
+_PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_BYTE_CHARS = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+_SPACE = chr(_BYTE_CHARS[0x20])
 
 
 class Coder:
@@ -68,21 +84,25 @@ class Coder:
         self.frequency[tokens] = frequencies
         self.first = np.zeros(size, np.uint64)
         self.first[tokens] = np.cumsum(frequencies) - frequencies
-        self.token = np.repeat(tokens, frequencies.astype(np.int64))
+        self.token = np.repeat(tokens.astype(np.min_scalar_type(size)), frequencies.astype(np.int64))
 
     def encode(self, ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
         """Stream, and the places and lane states of its checkpoints."""
         states = np.full(LANES, _LOW)
         words, saved_at, saved_states = [], [], []
         steps = -(-len(ids) // LANES)
+        frequencies, firsts = self.frequency.take(ids), self.first.take(ids)
+        limits, gaps = frequencies << (np.uint64(63) - _SCALE), np.uint64(1 << SCALE_BITS) - frequencies
         for step in range(steps - 1, -1, -1):
-            own = ids[step * LANES : (step + 1) * LANES]
-            frequency, state = self.frequency[own], states[: len(own)]
-            full = state >= frequency << (np.uint64(63) - _SCALE)
-            words.append((state[full] & np.uint64(0xFFFFFFFF)).astype("<u4"))
-            state = np.where(full, state >> _WORD, state)
-            high, low = np.divmod(state, frequency)
-            states[: len(own)] = (high << _SCALE) + low + self.first[own]
+            own = slice(step * LANES, (step + 1) * LANES)
+            frequency = frequencies[own]
+            state = states[: len(frequency)]
+            full = np.flatnonzero(state >= limits[own])
+            moved = state.take(full)
+            words.append(moved.astype("<u4"))  # the lower half
+            state[full] = moved >> _WORD
+            # The quotient moves up by SCALE_BITS, and the remainder stays.
+            state += state // frequency * gaps[own] + firsts[own]
             if step % CHECKPOINT_STEPS == 0:
                 saved_at.append(len(words))
                 saved_states.append(states.copy())
@@ -110,10 +130,10 @@ class Coder:
             own = out[step * LANES : (step + 1) * LANES]
             state = states[: len(own)]
             slot = state & mask
-            own[:] = self.token[slot]
-            state = self.frequency[own] * (state >> _SCALE) + slot - self.first[own]
+            own[:] = self.token.take(slot.view(np.int64))
+            state = self.frequency.take(own) * (state >> _SCALE) + slot - self.first.take(own)
             empty = np.flatnonzero(state < _LOW)
-            state[empty] = state[empty] << _WORD | words[at : at + len(empty)]
+            state[empty] = state.take(empty) << _WORD | words[at : at + len(empty)]
             at += len(empty)
             states[: len(own)] = state
         return out[start * LANES :]
@@ -128,27 +148,33 @@ def scaled_frequencies(counts: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(1)
-def _piece_encoder(tokenizer: str) -> Callable[[str], bytes]:
-    """Function from a text to its ids as little-endian 32-bit integers.
+def _text_encoder(tokenizer: str) -> Callable[[pa.Array], list[bytes]]:
+    """Function from texts to their ids as little-endian 32-bit integers.
 
     It stays with a Python worker, and so does its cache of pieces.  Added tokens, such as
     special ones, have ids of their own wherever their strings occur, also across pieces.
     """
     model = Tokenizer.from_str(tokenizer)
-    added = [re.escape(token.content) for token in model.get_added_tokens_decoder().values()]
+    added = [token.content for token in model.get_added_tokens_decoder().values()]
     # The longest of those that start at a place counts, as in the tokenizer.
-    borders = re.compile(f"({'|'.join(sorted(added, key=len, reverse=True))})") if added else None
+    borders = re.compile(f"({'|'.join(map(re.escape, sorted(added, key=len, reverse=True)))})") if added else None
 
     words = model.model
 
     @lru_cache(CACHED_PIECES)
     def word_ids(word: str) -> bytes:
-        return array("I", [token.id for token in words.tokenize(word.replace(" ", _SPACE))]).tobytes()
+        if word.isascii() and word.isprintable():
+            chars = word.replace(" ", _SPACE)
+        else:
+            chars = word.encode().decode("latin-1").translate(_BYTE_CHARS)
+        return array("I", [token.id for token in words.tokenize(chars)]).tobytes()
 
     @lru_cache(CACHED_PIECES)
     def piece_ids(piece: str) -> bytes:
-        if piece.isascii() and piece.isprintable():
-            return b"".join(map(word_ids, _ASCII_WORDS.findall(piece)))
+        if piece[:1] == " " and piece[1:].isalpha() and piece.isascii():
+            return word_ids(piece)
+        if _PLAIN.fullmatch(piece):
+            return b"".join(map(word_ids, _WORDS.findall(piece)))
         return array("I", model.encode(piece, add_special_tokens=False).ids).tobytes()
 
     def text_ids(text: str) -> bytes:
@@ -160,33 +186,70 @@ def _piece_encoder(tokenizer: str) -> Callable[[str], bytes]:
                 ids += map(piece_ids, _PIECES.findall(part))
         return b"".join(ids)
 
-    return text_ids
+    def spaced_ids(texts: pa.Array) -> Iterator[bytes]:
+        """Ids of texts that can be cut before every space; each distinct piece is looked up once."""
+        pieces = pc.split_pattern(pc.replace_substring(texts, " ", "\0 "), "\0")
+        coded = pieces.flatten().dictionary_encode()
+        found = list(map(piece_ids, coded.dictionary.to_numpy(zero_copy_only=False)))
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        firsts = np.cumsum(sizes) - sizes
+        places = coded.indices.to_numpy()
+        own = sizes[places]
+        ends = np.append(0, np.cumsum(own))
+        at = np.repeat(firsts[places] - ends[:-1], own)
+        at += np.arange(len(at))
+        ids = np.frombuffer(b"".join(found), "<u4").take(at)
+        borders = ends[np.append(0, np.cumsum(pieces.value_lengths().to_numpy()))].tolist()
+        return (ids[start:end].tobytes() for start, end in zip(borders, borders[1:]))
+
+    def encode(texts: pa.Array) -> list[bytes]:
+        loose = pc.match_substring_regex(texts, _LOOSE_SPACE)
+        for token in added:
+            loose = pc.or_(loose, pc.match_substring(texts, token))
+        spaced = spaced_ids(texts.filter(pc.invert(loose)))
+        others = map(text_ids, texts.filter(loose).to_pylist())
+        return [next(others if x else spaced) for x in loose.to_pylist()]
+
+    return encode
+
+
+def _slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """Parts of an array of texts, each of about ``SLICE_BYTES`` or one longer text."""
+    part = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)) // SLICE_BYTES
+    borders = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
+    return (texts[start:end] for start, end in zip(borders, borders[1:]))
 
 
 def _tokenize(tokenizer: str):
     """Chunks of whole documents with their ids, in the order of the partition."""
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _piece_encoder(tokenizer)
+        encode = _text_encoder(tokenizer)
         end = np.array([END_ID], "<u4").tobytes()
         part, before = TaskContext.get().partitionId(), 0
         doc_ids, ids = [], []
 
         def chunk() -> pa.RecordBatch:
+            joined = b"".join(ids)
+            counts = np.bincount(np.frombuffer(joined, "<u4"))
+            tokens = np.flatnonzero(counts)
             row = {
                 "part": part,
                 "before": before,
                 "doc_ids": doc_ids,
                 "lengths": [len(x) // 4 for x in ids],
-                "ids": b"".join(ids),
+                "ids": joined,
+                "tokens": tokens,
+                "counts": counts[tokens],
             }
             return pa.RecordBatch.from_pylist([row], _CHUNK)
 
         size = 0
         for batch in batches:
-            for doc_id, text in zip(batch[0].to_pylist(), batch[1]):
+            encoded = chain.from_iterable(map(encode, _slices(batch[1].fill_null(""))))
+            for doc_id, own in zip(batch[0].to_pylist(), encoded):
                 doc_ids.append(doc_id)
-                ids.append(encode(text.as_py() or "") + end)
+                ids.append(own + end)
                 size += len(ids[-1]) // 4
                 if size >= BLOCK_TOKENS:
                     yield chunk()
@@ -205,19 +268,13 @@ _CHUNK = pa.schema(
         ("doc_ids", pa.list_(pa.int64())),
         ("lengths", pa.list_(pa.int32())),
         ("ids", pa.binary()),
+        ("tokens", pa.list_(pa.int32())),
+        ("counts", pa.list_(pa.int32())),
     ]
 )
-
-
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(0, np.int64)
-    for batch in batches:
-        for ids in batch[0]:
-            own = np.bincount(np.frombuffer(ids.as_py(), "<u4"), minlength=len(counts))
-            own[: len(counts)] += counts
-            counts = own
-    seen = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], names=["token", "n"])
+_CHUNK_COLUMNS = (
+    "part int, before long, doc_ids array<long>, lengths array<int>, ids binary, tokens array<int>, counts array<int>"
+)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str) -> None:
@@ -231,13 +288,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str) -> None:
     with open(tokenizer_file, encoding="utf-8") as file:
         tokenizer = file.read()
     ordered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").orderBy("doc_id")
-    chunks = saved(
-        ordered.mapInArrow(
-            _tokenize(tokenizer), "part int, before long, doc_ids array<long>, lengths array<int>, ids binary"
-        ),
-        "token-chunks",
-    )
-    counts = chunks.select("ids").mapInArrow(_count_tokens, "token long, n long").groupBy("token").agg(F.sum("n"))
+    chunks = saved(ordered.mapInArrow(_tokenize(tokenizer), _CHUNK_COLUMNS), "token-chunks")
+    counts = chunks.select(F.inline(F.arrays_zip("tokens", "counts"))).groupBy("tokens").agg(F.sum("counts"))
     counted = np.array(counts.collect(), np.int64).reshape(-1, 2)  # a row per token of the vocabulary at most
     tokens = counted[:, 0]
     frequencies = scaled_frequencies(counted[:, 1]) if len(tokens) else tokens
@@ -267,7 +319,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str) -> None:
                 }
                 yield pa.RecordBatch.from_pylist([block], _BLOCK)
 
-    blocks = chunks.mapInArrow(encode, _BLOCK_COLUMNS)
+    blocks = chunks.drop("tokens", "counts").mapInArrow(encode, _BLOCK_COLUMNS)
     blocks.sortWithinPartitions("part", "start").write.partitionBy("part").option("compression", "none").parquet(
         f"{path}/blocks"
     )

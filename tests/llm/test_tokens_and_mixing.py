@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import zlib
 
 import numpy as np
@@ -54,6 +55,24 @@ def test_token_files_hold_the_tokenizers_ids(spark, texts):
         start += len(ids)
 
 
+def test_texts_encoded_together_have_the_tokenizers_ids(monkeypatch):
+    monkeypatch.setattr(token_files, "SLICE_BYTES", 1 << 12)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE), encoding="utf-8") as file:
+        tokenizer = file.read()
+    # Made up: words, signs and white space in any order.
+    parts = [
+        " the", " x", " é", " ", "  ", "\n", "\t", "\r\n", "\x00", "\x1c", "\x7f", "\x85", "\xa0", "\xad", "a", "Z", "ß", "×", "ɏ", "ɐ",
+        "µ", "²", "12", "It's", "'ll", "'", ".", ",", "_", "—", "日本", "<|endoftext|>",
+    ]
+    rng = random.Random(4)
+    made = ["".join(rng.choices(parts, k=rng.randrange(9))) for _ in range(5000)] + ["the cat's " * 2000 + "end"]
+    encode, model = token_files._text_encoder(tokenizer), Tokenizer.from_str(tokenizer)
+    slices = list(token_files._slices(pa.array(made)))
+    assert len(slices) > 5
+    found = [ids for part in slices for ids in encode(part)]
+    assert found == [np.array(model.encode(text, add_special_tokens=False).ids, "<u4").tobytes() for text in made]
+
+
 def test_pieces_are_the_librarys(spark, texts):
     file = sentencepiece_lattice.default_model_file()
     model = SentencePieceProcessor(model_file=file)
